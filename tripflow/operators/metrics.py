@@ -65,10 +65,16 @@ def per_class_metrics(predictions: DataFrame, label: str, prediction: str) -> Da
 
 def classification_metrics(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: accuracy, weighted precision, weighted recall and weighted F1."""
+    return classification_summary(predictions, label, prediction).drop("n")
+
+
+def classification_summary(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
+    """One row: the number of predictions ``n`` and the four weighted metrics."""
     counts = per_class_counts(predictions, label, prediction)
     total = F.sum("n_label")
     weight = F.col("n_label")
     return counts.agg(
+        total.cast("bigint").alias("n"),
         _ratio(F.sum("tp"), total).alias("accuracy"),
         _ratio(F.sum(weight * _ratio(F.col("tp"), F.col("n_predicted"))), total).alias("weighted_precision"),
         _ratio(F.sum(weight * _ratio(F.col("tp"), F.col("n_label"))), total).alias("weighted_recall"),

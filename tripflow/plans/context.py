@@ -49,6 +49,14 @@ class TripData:
     def enriched(self) -> enrich.Enriched:
         return enrich.ingest_enriched_trips(self.raw)
 
+    def materialize_enriched(self) -> enrich.Enriched:
+        """Checkpoint the enriched trips once, for jobs that read them many times."""
+        current = self.enriched
+        done = enrich.Enriched(cut_lineage(current.trips), current.catalogue)
+        self.__dict__["enriched"] = done
+        self.__dict__.pop("zone_trips", None)
+        return done
+
     @cached_property
     def zones(self) -> DataFrame:
         return cut_lineage(zones.build_station_zones(self.enriched.catalogue))
