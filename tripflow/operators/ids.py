@@ -69,11 +69,14 @@ def expand_copies(df: DataFrame, combos: Column | None = None) -> DataFrame:
 
     ``combos`` (default 1) is the number of rows the same line produced by
     joins, and ``combo`` its position among them; copies take disjoint blocks.
+    A ``copy_base`` column, when present, offsets the copy numbers.
     """
     combos = combos if combos is not None else F.lit(1)
     combo = F.col("combo") if "combo" in df.columns else F.lit(0)
+    base = F.col("copy_base") if "copy_base" in df.columns else F.lit(0)
     out = df.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return out.withColumn("variant", F.col("copy_no") * combos + combo).drop("copies", "copy_no")
+    out = out.withColumn("variant", (F.col("copy_no") + base) * combos + combo)
+    return out.drop("copies", "copy_no", "copy_base")
 
 
 def assign_trip_id(typed: DataFrame) -> DataFrame:

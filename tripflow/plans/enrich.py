@@ -101,7 +101,26 @@ def enrich_lines(
     the file part of every id.  Returns the enriched columns plus
     ``source_file`` and ``line_no``.
     """
-    lines = count_copies(typed).join(bounded_broadcast(files), "source_file")
+    return enrich_counted_lines(
+        count_copies(typed), stations, weather, files, weather_how=weather_how, hour_period=hour_period
+    )
+
+
+def enrich_counted_lines(
+    lines: DataFrame,
+    stations: DataFrame,
+    weather: DataFrame | None,
+    files: DataFrame,
+    *,
+    weather_how: str = "inner",
+    hour_period: float = REFERENCE_HOUR_PERIOD,
+) -> DataFrame:
+    """As :func:`enrich_lines`, for typed lines already collapsed with a ``copies`` count.
+
+    An optional ``copy_base`` column numbers the first copy (copies seen
+    earlier, for example in previous micro-batches of a stream).
+    """
+    lines = lines.join(bounded_broadcast(files), "source_file")
     numbered = with_alternatives(
         stations.where(F.col("code").isNotNull()),
         ["season", "code"],

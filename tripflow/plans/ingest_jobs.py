@@ -157,3 +157,21 @@ def order_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENRICHED_TRIPS_SQL = "WITH " + ENRICHED_SQL
+
+
+def refresh_enriched_trips_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every trip file, then reload the last trip file twice; return the current table.
+
+    The table equals one batch enrichment whatever the order and number of
+    reloads, because each reload replaces exactly its file's rows.
+    """
+    from tripflow.plans import refresh
+
+    raw = TripData(spark, data_dir).raw
+    table = new_output_dir(spark, "enriched_by_file")
+    refresh.load_all_files(raw, table)
+    last = enrich.numbered_trip_files(raw).agg(F.max("source_file")).first()[0]
+    if last is not None:
+        refresh.refresh_file(raw, table, last)
+        refresh.refresh_file(raw, table, last)
+    return refresh.current_table(spark, table)

@@ -99,9 +99,12 @@ def require_valid_headers(source_files: DataFrame, kinds=(KIND_TRIPS, KIND_STATI
     """Raise if a file of the given kinds lacks an expected column or adds one.
 
     Reordered headers are accepted: their rows are mapped to columns by name.
-    The listing has one row per file, so only the offending rows reach the driver.
+    A listing entry without a header (not recorded) is not evidence of a bad
+    file and does not stop the job.  The listing has one row per file, so
+    only the offending rows reach the driver.
     """
-    report = validate_source_headers(source_files)
+    recorded = source_files.where(F.col("header").isNotNull())
+    report = validate_source_headers(recorded)
     bad = (
         report.where(F.col("kind").isin(*kinds) & F.col("status").isin("missing", "extra"))
         .select("file_path", "status")
