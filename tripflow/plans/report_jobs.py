@@ -122,3 +122,11 @@ parts AS (
 SELECT condition, count(*) AS trips, avg(temperature) AS mean_temperature,
        count(*) FILTER (WHERE is_member = 1) / count(is_member) AS member_share
 FROM parts GROUP BY condition"""
+
+
+def join_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips labelled with the zones of their start and end station names."""
+    return TripData(spark, data_dir).zone_trips.select(
+        "trip_id", "season", "start_name", "end_name", "is_member", "duration_sec", "month",
+        "day_of_week", "hour", "hour_sin", "hour_cos", "temperature", "start_zone", "end_zone",
+    )
