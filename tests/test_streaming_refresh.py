@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tripflow.plans import refresh
+from tripflow.plans import enrich, refresh
 from tripflow.plans.context import TripData
 from tripflow.streaming import ingest, monitoring
 from tripflow.streaming.sources import trip_line_stream
@@ -70,8 +70,9 @@ def test_refresh_in_any_order_equals_batch(spark, small_dir):
     data = TripData(spark, small_dir)
     table = tempfile.mkdtemp(prefix="refresh-")
     files = sorted(r.source_file for r in data.raw.trip_records.select("source_file").distinct().collect())
+    dims = enrich.prepare_dimensions(data.raw)
     for f in reversed(files):
-        refresh.refresh_file(data.raw, table, f)
+        refresh.refresh_file(data.raw, table, f, dims)
     refresh.refresh_file(data.raw, table, files[0])  # a rerun changes nothing
     got = refresh.current_table(spark, table)
     want = data.enriched.trips.select(*refresh.REFRESH_COLUMNS)

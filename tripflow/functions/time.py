@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: date, one space, hours and minutes, optional seconds.
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
-# Weather files give the hour as HH:mm.
-CLOCK_PATTERN = r"^(\d{2}):(\d{2})$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+# Weather files give the hour as HH:mm, 00:00 to 23:59.
+CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d$"
 
 #: The reference hour period: 23 makes 23:00 and 00:00 the same point.
 REFERENCE_HOUR_PERIOD = 23
@@ -24,31 +24,21 @@ REFERENCE_HOUR_PERIOD = 23
 DAY_HOUR_PERIOD = 24
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_wall_clock(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm[:ss]`` (surrounding spaces removed) into TIMESTAMP_NTZ.
 
-    Any other layout, an impossible date or time, or null gives null.
+    A pattern check admits only the two layouts; the cast then rejects
+    impossible dates and times (30 February, hour 24, second 60) as null.
+    Any other text or null gives null, never an error.
     """
     t = F.trim(text)
-    ok = t.rlike(WALL_CLOCK_PATTERN)
-    year, month, day = (_part(t, WALL_CLOCK_PATTERN, i) for i in (1, 2, 3))
-    hour, minute = _part(t, WALL_CLOCK_PATTERN, 4), _part(t, WALL_CLOCK_PATTERN, 5)
-    seconds = F.coalesce(_part(t, WALL_CLOCK_PATTERN, 6), F.lit(0))
-    # make_timestamp treats second 60 as the next minute, so bound every field here.
-    in_range = (hour < 24) & (minute < 60) & (seconds < 60)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    return F.when(ok & in_range, ts).cast("timestamp_ntz")
+    return F.when(t.rlike(WALL_CLOCK_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def clock_hour(text: Column) -> Column:
     """Hour of an ``HH:mm`` clock text (``08:00`` gives 8); other text gives null."""
     t = F.trim(text)
-    hour, minute = _part(t, CLOCK_PATTERN, 1), _part(t, CLOCK_PATTERN, 2)
-    return F.when(t.rlike(CLOCK_PATTERN) & (hour < 24) & (minute < 60), hour).cast("int")
+    return F.when(t.rlike(CLOCK_PATTERN), F.substring(t, 1, 2).cast("int"))
 
 
 def calendar_parts(ts: Column) -> dict[str, Column]:

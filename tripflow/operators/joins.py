@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import calendar_parts
-from tripflow.session import bounded_broadcast
+from tripflow.session import SmallTable, small_table
 
 _WEATHER_KEYS = ("year", "month", "day_of_month", "hour")
 
@@ -41,7 +41,7 @@ def _role(stations: DataFrame, prefix: str) -> DataFrame:
     return stations.select(*cols)
 
 
-def join_trip_endpoints(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def join_trip_endpoints(trips: DataFrame, stations: DataFrame | SmallTable) -> DataFrame:
     """Look up both trip ends in the same season's station rows.
 
     One row per (trip, matching start station row, matching end station row):
@@ -49,15 +49,16 @@ def join_trip_endpoints(trips: DataFrame, stations: DataFrame) -> DataFrame:
     two rows and a null or unknown code drops the trip.  Station columns come
     out prefixed ``start_`` and ``end_``.
     """
-    stations = stations.where(F.col("code").isNotNull() & F.col("season").isNotNull())
-    start = bounded_broadcast(_role(stations, "start"))
-    end = bounded_broadcast(_role(stations, "end"))
+    table = small_table(stations)
+    keyed = table.df.where(F.col("code").isNotNull() & F.col("season").isNotNull())
+    start = table.side(_role(keyed, "start"))
+    end = table.side(_role(keyed, "end"))
     return trips.join(start, ["season", "start_station_code"]).join(
         end, ["season", "end_station_code"]
     )
 
 
-def join_hourly_weather(located: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def join_hourly_weather(located: DataFrame, weather: DataFrame | SmallTable, how: str = "inner") -> DataFrame:
     """Attach the weather reading(s) of the hour in which each trip started.
 
     A trip matches a reading when year, month, day and hour of ``start_ts``
@@ -68,7 +69,8 @@ def join_hourly_weather(located: DataFrame, weather: DataFrame, how: str = "inne
     """
     parts = calendar_parts(F.col("start_ts"))
     keyed = located.select("*", *[parts[k].alias(f"_w_{k}") for k in _WEATHER_KEYS])
-    readings = weather.where(
+    table = small_table(weather)
+    readings = table.df.where(
         F.col("year").isNotNull() & F.col("month").isNotNull()
         & F.col("day_of_month").isNotNull() & F.col("hour").isNotNull()
     )
@@ -76,21 +78,18 @@ def join_hourly_weather(located: DataFrame, weather: DataFrame, how: str = "inne
         *[F.col(k).alias(f"_w_{k}") for k in _WEATHER_KEYS],
         *[F.col(c) for c in readings.columns if c not in _WEATHER_KEYS],
     )
-    joined = keyed.join(bounded_broadcast(readings), [f"_w_{k}" for k in _WEATHER_KEYS], how)
+    joined = keyed.join(table.side(readings), [f"_w_{k}" for k in _WEATHER_KEYS], how)
     return joined.drop(*[f"_w_{k}" for k in _WEATHER_KEYS])
 
 
-def join_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def join_trip_zones(trips: DataFrame, zones: DataFrame | SmallTable) -> DataFrame:
     """Label trips with the zone of their start and end station names.
 
     Zones are looked up by name alone: a name listed at several positions
     multiplies the trip, and a name without a zone drops it.
     """
-    lookup = zones.select("name", "zone").where(F.col("name").isNotNull())
-    start = bounded_broadcast(
-        lookup.select(F.col("name").alias("start_name"), F.col("zone").alias("start_zone"))
-    )
-    end = bounded_broadcast(
-        lookup.select(F.col("name").alias("end_name"), F.col("zone").alias("end_zone"))
-    )
+    table = small_table(zones)
+    lookup = table.df.select("name", "zone").where(F.col("name").isNotNull())
+    start = table.side(lookup.select(F.col("name").alias("start_name"), F.col("zone").alias("start_zone")))
+    end = table.side(lookup.select(F.col("name").alias("end_name"), F.col("zone").alias("end_zone")))
     return trips.join(start, "start_name").join(end, "end_name")

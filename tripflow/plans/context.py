@@ -51,11 +51,17 @@ class TripData:
 
     def materialize_enriched(self) -> enrich.Enriched:
         """Checkpoint the enriched trips once, for jobs that read them many times."""
-        current = self.enriched
-        done = enrich.Enriched(cut_lineage(current.trips), current.catalogue)
-        self.__dict__["enriched"] = done
-        self.__dict__.pop("zone_trips", None)
-        return done
+        if not self.__dict__.get("_enriched_stored"):
+            current = self.enriched
+            self.__dict__["enriched"] = enrich.Enriched(cut_lineage(current.trips), current.catalogue)
+            self.__dict__.pop("zone_trips", None)
+            self.__dict__["_enriched_stored"] = True
+        return self.enriched
+
+    @cached_property
+    def stored_zone_trips(self) -> DataFrame:
+        """Zone-labelled trips checkpointed once (model training reads them many times)."""
+        return cut_lineage(self.zone_trips)
 
     @cached_property
     def zones(self) -> DataFrame:

@@ -26,7 +26,7 @@ from tripflow.operators.catalogue import station_catalogue
 from tripflow.operators.ids import count_copies, expand_copies, number_files, pack_trip_id
 from tripflow.operators.ingest import normalized_weather, typed_stations, typed_trips
 from tripflow.operators.joins import join_hourly_weather, join_trip_endpoints, with_alternatives
-from tripflow.session import bounded_broadcast
+from tripflow.session import SmallTable, small_table
 from tripflow.sources.listing import (
     KIND_STATIONS,
     KIND_TRIPS,
@@ -49,8 +49,8 @@ ENRICHED_COLUMNS = [
 class Enriched:
     """Result of the ingest job.
 
-    ``trips`` has :data:`ENRICHED_COLUMNS` plus ``source_file`` and
-    ``line_no``; ``catalogue`` is the station catalogue.
+    ``trips`` has :data:`ENRICHED_COLUMNS` plus ``source_file``, ``line_no``
+    and the file number ``file_no``; ``catalogue`` is the station catalogue.
     """
 
     trips: DataFrame
@@ -69,48 +69,79 @@ def files_of_kind(source_files: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _of_kind(rows: DataFrame, listing: SmallTable, kind: str) -> DataFrame:
+    files = listing.df.where(F.col("kind") == kind).select(F.col("file_path").alias("source_file"))
+    return rows.join(listing.side(files), "source_file", "left_semi")
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """The small sides of the enrichment, each stored once and counted.
+
+    ``trip_files`` numbers the trip files (``source_file``, ``file_no``);
+    ``stations`` and ``weather`` carry ``alt``/``n_alt`` numbers for rows
+    that share a join key, so every joined row gets its own id.
+    """
+
+    listing: SmallTable
+    trip_files: SmallTable
+    stations: SmallTable
+    weather: SmallTable | None
+
+
+def prepare_dimensions(raw: RawTables, with_weather: bool = True) -> Dimensions:
+    """Classify the data folder and build the station, weather and file tables."""
+    listing = small_table(scan_seasons(raw.source_files))
+    trip_files = small_table(number_files(
+        listing.df.where(F.col("kind") == KIND_TRIPS).select(F.col("file_path").alias("source_file"))
+    ))
+    stations = typed_stations(_of_kind(raw.station_listings, listing, KIND_STATIONS))
+    numbered = small_table(with_alternatives(
+        stations.where(F.col("code").isNotNull()), ["season", "code"], ["name", "latitude", "longitude"]
+    ))
+    weather = None
+    if with_weather:
+        readings = normalized_weather(_of_kind(raw.weather_hourly, listing, KIND_WEATHER))
+        weather = small_table(
+            with_alternatives(readings, ["year", "month", "day_of_month", "hour"], ["temperature", "weather"])
+            .withColumnsRenamed({"alt": "w_alt", "n_alt": "w_n_alt"})
+        )
+    return Dimensions(listing, trip_files, numbered, weather)
+
+
 def season_stations(raw: RawTables) -> DataFrame:
     """Typed station rows of station files that lie in season folders."""
-    files = bounded_broadcast(files_of_kind(raw.source_files, KIND_STATIONS))
-    return typed_stations(raw.station_listings.join(files, "source_file", "left_semi"))
+    return typed_stations(_of_kind(raw.station_listings, small_table(scan_seasons(raw.source_files)), KIND_STATIONS))
 
 
-def season_trips(raw: RawTables) -> DataFrame:
+def season_trips(raw: RawTables, dims: Dimensions | None = None) -> DataFrame:
     """Typed trip rows of trip files that lie in season folders."""
-    files = bounded_broadcast(files_of_kind(raw.source_files, KIND_TRIPS))
-    return typed_trips(raw.trip_records.join(files, "source_file", "left_semi"))
+    listing = dims.listing if dims else small_table(scan_seasons(raw.source_files))
+    return typed_trips(_of_kind(raw.trip_records, listing, KIND_TRIPS))
 
 
 def hourly_weather(raw: RawTables) -> DataFrame:
-    files = bounded_broadcast(files_of_kind(raw.source_files, KIND_WEATHER))
-    return normalized_weather(raw.weather_hourly.join(files, "source_file", "left_semi"))
+    """Normalised readings of weather files in the weather folder."""
+    return normalized_weather(_of_kind(raw.weather_hourly, small_table(scan_seasons(raw.source_files)), KIND_WEATHER))
 
 
 def enrich_lines(
     typed: DataFrame,
-    stations: DataFrame,
-    weather: DataFrame | None,
-    files: DataFrame,
+    dims: Dimensions,
     *,
     weather_how: str = "inner",
     hour_period: float = REFERENCE_HOUR_PERIOD,
 ) -> DataFrame:
     """Locate, weather-join and identify typed trip lines.
 
-    ``files`` numbers the trip files (``source_file``, ``file_no``) and fixes
-    the file part of every id.  Returns the enriched columns plus
-    ``source_file`` and ``line_no``.
+    Returns the enriched columns plus ``source_file``, ``line_no`` and ``file_no``.
     """
-    return enrich_counted_lines(
-        count_copies(typed), stations, weather, files, weather_how=weather_how, hour_period=hour_period
-    )
+    return enrich_counted_lines(count_copies(typed), dims, weather_how=weather_how, hour_period=hour_period)
 
 
 def enrich_counted_lines(
     lines: DataFrame,
-    stations: DataFrame,
-    weather: DataFrame | None,
-    files: DataFrame,
+    dims: Dimensions,
     *,
     weather_how: str = "inner",
     hour_period: float = REFERENCE_HOUR_PERIOD,
@@ -120,18 +151,10 @@ def enrich_counted_lines(
     An optional ``copy_base`` column numbers the first copy (copies seen
     earlier, for example in previous micro-batches of a stream).
     """
-    lines = lines.join(bounded_broadcast(files), "source_file")
-    numbered = with_alternatives(
-        stations.where(F.col("code").isNotNull()),
-        ["season", "code"],
-        ["name", "latitude", "longitude"],
-    )
-    located = join_trip_endpoints(lines, numbered)
-    if weather is not None:
-        readings = with_alternatives(
-            weather, ["year", "month", "day_of_month", "hour"], ["temperature", "weather"]
-        ).withColumnsRenamed({"alt": "w_alt", "n_alt": "w_n_alt"})
-        located = join_hourly_weather(located, readings, how=weather_how)
+    lines = lines.join(dims.trip_files.side(), "source_file")
+    located = join_trip_endpoints(lines, dims.stations)
+    if dims.weather is not None:
+        located = join_hourly_weather(located, dims.weather, how=weather_how)
         w_alt = F.coalesce(F.col("w_alt"), F.lit(0))
         w_n = F.coalesce(F.col("w_n_alt"), F.lit(1))
     else:
@@ -168,6 +191,7 @@ def enrich_counted_lines(
         hour_cos.alias("hour_cos"),
         "source_file",
         "line_no",
+        "file_no",
     )
 
 
@@ -192,17 +216,9 @@ def ingest_enriched_trips(
     ``station_catalogue``) and the returned frames read them back.
     """
     require_valid_headers(raw.source_files)
-    stations = season_stations(raw)
-    weather = hourly_weather(raw) if with_weather else None
-    trips = enrich_lines(
-        season_trips(raw),
-        stations,
-        weather,
-        numbered_trip_files(raw),
-        weather_how=weather_how,
-        hour_period=hour_period,
-    )
-    catalogue = station_catalogue(stations)
+    dims = prepare_dimensions(raw, with_weather)
+    trips = enrich_lines(season_trips(raw, dims), dims, weather_how=weather_how, hour_period=hour_period)
+    catalogue = station_catalogue(dims.stations.df.select("season", "code", "name", "latitude", "longitude"))
     if output_dir is None:
         return Enriched(trips, catalogue)
     spark = trips.sparkSession

@@ -39,7 +39,7 @@ def fit_zone_classifier(data: TripData, kind: str = "tree", seed: int = sampling
     With ``balance_first`` (the project's order) the test rows are balanced
     too; otherwise only the training rows are undersampled.
     """
-    trips = data.zone_trips
+    trips = data.stored_zone_trips
     if balance_first:
         train, test = sampling.train_test_split(sampling.undersample(trips, "end_zone", BALANCE_RATIO, seed), seed=seed)
     else:
@@ -79,7 +79,7 @@ def fit_coordinate_regressors(data: TripData, kind: str = "tree", seed: int = sa
     With ``write`` the paired actual/predicted test positions and the
     prediction map layer are written under the work folder.
     """
-    trips = data.enriched.table()
+    trips = data.materialize_enriched().table()
     train, test = sampling.train_test_split(trips, seed=seed)
     fitted = models.train_coordinate_regressors(train, test, kind)
     if not write:
@@ -162,7 +162,7 @@ def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_zone_classifier(data, "tree")
     model = PipelineModel.load(save_model(fitted.model, spark, "zone_tree_model"))
     out = new_output_dir(spark, "zone_predictions")
-    score_trips(model, data.zone_trips).write.mode("overwrite").parquet(out)
+    score_trips(model, data.stored_zone_trips).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -170,7 +170,7 @@ def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination zone: rows before, keep fraction and rows kept (ratio 2)."""
-    _, report = sampling.undersample_report(TripData(spark, data_dir).zone_trips, "end_zone", BALANCE_RATIO)
+    _, report = sampling.undersample_report(TripData(spark, data_dir).stored_zone_trips, "end_zone", BALANCE_RATIO)
     return report
 
 
@@ -196,7 +196,7 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_station_classifier(data: TripData, kind: str = "tree",
                            seed: int = sampling.DEFAULT_SEED) -> models.TrainedClassifier:
-    train, test = sampling.train_test_split(data.enriched.table(), seed=seed)
+    train, test = sampling.train_test_split(data.materialize_enriched().table(), seed=seed)
     return models.train_station_classifier(train, test, kind)
 
 
@@ -210,7 +210,7 @@ def classifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest metrics for station labels, zones, zones + temperature, balanced zones."""
     data = TripData(spark, data_dir)
     data.materialize_enriched()
-    zone_trips = cut_lineage(data.zone_trips)
+    zone_trips = data.stored_zone_trips
     z_train, z_test = sampling.train_test_split(zone_trips)
     frames = []
     for kind in ("tree", "forest"):
@@ -233,7 +233,7 @@ def classifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of tree and forest regressors on both start coordinates, without and with temperature."""
     data = TripData(spark, data_dir)
-    trips = cut_lineage(data.enriched.table())
+    trips = data.materialize_enriched().table()
     train, test = sampling.train_test_split(trips)
     base = ["start_latitude", "start_longitude"] + models.TIME_FEATURES
     versions = {"base": base, "temperature": base + ["temperature"]}
@@ -254,7 +254,7 @@ def cross_validated_zone_classifier(spark: SparkSession, data_dir: str, k: int =
                                     seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """k-fold cross-validation of the zone tree: per fold, test rows, accuracy and weighted F1."""
     data = TripData(spark, data_dir)
-    rows = feature_ops.drop_invalid_features(data.zone_trips, models.ZONE_FEATURES)
+    rows = feature_ops.drop_invalid_features(data.stored_zone_trips, models.ZONE_FEATURES)
     folded = cut_lineage(sampling.with_fold(rows, k, seed))
     frames = []
     for fold in range(k):
@@ -286,7 +286,7 @@ def hyperparameter_search_forest(spark: SparkSession, data_dir: str,
     from pyspark.ml.feature import VectorAssembler, VectorIndexer
 
     data = TripData(spark, data_dir)
-    balanced = sampling.undersample(data.zone_trips, "end_zone", BALANCE_RATIO, seed)
+    balanced = sampling.undersample(data.stored_zone_trips, "end_zone", BALANCE_RATIO, seed)
     rows = feature_ops.drop_invalid_features(balanced, models.ZONE_FEATURES)
     train, test = sampling.train_test_split(rows, seed=seed)
     fit_rows, valid = sampling.train_test_split(cut_lineage(train), seed=seed + 1)

@@ -33,12 +33,8 @@ REFRESH_COLUMNS = [
 ]
 
 
-def _enriched_rows(raw: RawTables, trip_lines: DataFrame) -> DataFrame:
-    files = enrich.numbered_trip_files(raw)
-    rows = enrich.enrich_lines(
-        typed_trips(trip_lines), enrich.season_stations(raw), enrich.hourly_weather(raw), files
-    )
-    return rows.join(F.broadcast(files), "source_file")  # one row per trip file
+def _enriched_rows(trip_lines: DataFrame, dims: enrich.Dimensions) -> DataFrame:
+    return enrich.enrich_lines(typed_trips(trip_lines), dims)
 
 
 def _commit(spark: SparkSession, table_dir: str, version: str, files: DataFrame) -> None:
@@ -51,24 +47,32 @@ def load_all_files(raw: RawTables, table_dir: str) -> None:
     """First load: enrich every trip file in one job and commit them all."""
     spark = raw.trip_records.sparkSession
     enrich.require_valid_headers(raw.source_files)
+    dims = enrich.prepare_dimensions(raw)
     version = uuid.uuid4().hex
-    rows = _enriched_rows(raw, raw.trip_records)
+    rows = _enriched_rows(raw.trip_records, dims)
     rows.write.mode("overwrite").partitionBy("file_no").parquet(f"{table_dir}/data/version={version}")
-    _commit(spark, table_dir, version, enrich.numbered_trip_files(raw))
+    _commit(spark, table_dir, version, dims.trip_files.df)
 
 
-def refresh_file(raw: RawTables, table_dir: str, source_file: str) -> None:
-    """Replace the rows of one trip file with the enrichment of its current lines."""
+def refresh_file(raw: RawTables, table_dir: str, source_file: str,
+                 dims: enrich.Dimensions | None = None) -> None:
+    """Replace the rows of one trip file with the enrichment of its current lines.
+
+    ``dims`` lets a caller that reloads several files prepare the station,
+    weather and file tables once.
+    """
     spark = raw.trip_records.sparkSession
-    enrich.require_valid_headers(raw.source_files)
-    files = enrich.numbered_trip_files(raw).where(F.col("source_file") == source_file)
+    if dims is None:
+        enrich.require_valid_headers(raw.source_files)
+        dims = enrich.prepare_dimensions(raw)
+    files = dims.trip_files.df.where(F.col("source_file") == source_file)
     found = files.collect()
     if not found:
         raise ValueError(f"not a trip file of a season folder: {source_file}")
     file_no = found[0].file_no
     version = uuid.uuid4().hex
     lines = raw.trip_records.where(F.col("source_file") == source_file)
-    rows = _enriched_rows(raw, lines).drop("file_no")
+    rows = _enriched_rows(lines, dims).drop("file_no")
     rows.write.mode("overwrite").parquet(f"{table_dir}/data/version={version}/file_no={file_no}")
     _commit(spark, table_dir, version, files)
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,15 +66,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+@dataclass(frozen=True)
+class SmallTable:
+    """A dimension computed once and cached, with its row count.
 
-    The count runs on the (small) dimension itself.  Above the bound the frame
-    is returned unmarked, so Spark falls back to a shuffle join, which adaptive
-    execution can still turn into a broadcast at run time.
+    Joins broadcast it only when ``rows <= max_rows``; above the bound they
+    use it as an ordinary (shuffled) join side.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+    df: DataFrame
+    rows: int
+    max_rows: int = DEFAULT_BROADCAST_ROWS
+
+    @property
+    def small(self) -> bool:
+        return self.rows <= self.max_rows
+
+    def side(self, df: DataFrame | None = None) -> DataFrame:
+        """``df`` (default: the table itself, or a projection of it) as a join side."""
+        target = self.df if df is None else df
+        return F.broadcast(target) if self.small else target
+
+
+def small_table(df: "DataFrame | SmallTable", max_rows: int = DEFAULT_BROADCAST_ROWS) -> SmallTable:
+    """Cache ``df`` and count it in one pass (idempotent for a SmallTable).
+
+    Dimensions have a short lineage (a scan and a few projections), so a
+    cached block lost with an executor is simply recomputed.
+    """
+    if isinstance(df, SmallTable):
+        return df
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return SmallTable(stored, stored.count(), max_rows)
+
+
+def bounded_broadcast(df: "DataFrame | SmallTable", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` as a join side: broadcast if it holds at most ``max_rows`` rows.
+
+    The dimension is cached while it is counted, so the count and the
+    broadcast read the same stored rows instead of computing it twice.  Above the bound it is returned unmarked, so Spark
+    falls back to a shuffle join, which adaptive execution can still turn
+    into a broadcast at run time.
+    """
+    if isinstance(df, DataFrame) and df.isStreaming:
+        return df
+    return small_table(df, max_rows).side()
 
 
 def local_session(app_name: str = "tripflow", cores: int | None = None) -> SparkSession:

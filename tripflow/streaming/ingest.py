@@ -32,10 +32,8 @@ class StreamEnricher:
         self.spark: SparkSession = raw.trip_records.sparkSession
         self.ledger = f"{state_dir}/copy_ledger"
         require_valid_headers(raw.source_files)
-        # Static sides are small; materialise them once for all batches.
-        self.files = cut_lineage(enrich.numbered_trip_files(raw))
-        self.stations = cut_lineage(enrich.season_stations(raw))
-        self.weather = cut_lineage(enrich.hourly_weather(raw))
+        # Static sides are small; they are stored and counted once for all batches.
+        self.dims = enrich.prepare_dimensions(raw)
 
     def _prior_copies(self, lines: DataFrame, batch_id: int) -> DataFrame | None:
         try:
@@ -48,7 +46,7 @@ class StreamEnricher:
 
     def enrich_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         lines = count_copies(typed_trips(batch))
-        lines = lines.join(F.broadcast(self.files), "source_file")  # one row per trip file
+        lines = lines.join(self.dims.trip_files.side(), "source_file")
         prior = self._prior_copies(lines, batch_id)
         if prior is not None:
             lines = lines.join(prior, ["source_file", "line_no"], "left").withColumn(
@@ -58,7 +56,7 @@ class StreamEnricher:
         lines.select("file_no", "source_file", "line_no", "copies").write.mode("overwrite").partitionBy(
             "file_no"
         ).parquet(f"{self.ledger}/batch_id={batch_id}")
-        return enrich.enrich_counted_lines(lines.drop("file_no"), self.stations, self.weather, self.files)
+        return enrich.enrich_counted_lines(lines.drop("file_no"), self.dims)
 
 
 def start_ingest_stream(raw: RawTables, trip_lines: DataFrame, output_dir: str,
