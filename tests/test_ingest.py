@@ -190,3 +190,31 @@ def test_station_moves_and_code_reassignments(spark):
     assert set(codes) == {"6001"}
     assert codes["6001"].names == ["dock / pier", "lespérine / vigne"]
     assert codes["6001"].seasons == [2017, 2018, 2019]
+
+
+def test_union_seasons_matches_by_name(spark):
+    from tripflow.sources.tables import union_seasons
+
+    a = spark.createDataFrame([("x", 1)], "name string, n int")
+    b = spark.createDataFrame([(2, "y")], "n int, name string")
+    assert sorted(tuple(r) for r in union_seasons([a, b, a]).collect()) == [("x", 1), ("x", 1), ("y", 2)]
+    c = spark.createDataFrame([(2,)], "m int")
+    try:
+        union_seasons([a, c]).collect()
+    except Exception:
+        pass
+    else:
+        raise AssertionError("mismatched columns accepted")
+
+
+def test_zone_join_by_name_multiplies_and_by_position_does_not(spark):
+    zones = spark.createDataFrame(
+        [("A", 45.0, -73.0, 0), ("A", 45.1, -73.0, 1), ("B", 45.5, -73.5, 2)],
+        "name string, latitude double, longitude double, zone int")
+    trips = spark.createDataFrame(
+        [(1, "A", 45.0, -73.0, "B", 45.5, -73.5)],
+        "trip_id long, start_name string, start_latitude double, start_longitude double, "
+        "end_name string, end_latitude double, end_longitude double")
+    assert joins.join_trip_zones(trips, zones).count() == 2
+    exact = joins.join_trip_zones(trips, zones, by_position=True).collect()
+    assert [(r.start_zone, r.end_zone) for r in exact] == [(0, 2)]

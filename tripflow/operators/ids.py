@@ -59,7 +59,8 @@ def count_copies(df: DataFrame) -> DataFrame:
     """Collapse identical rows into one row with a ``copies`` count.
 
     Grouping on every column is pre-aggregated map-side, so even a line
-    repeated millions of times shuffles as one row per task.
+    repeated millions of times shuffles as one row per task; two different
+    rows are never merged.
     """
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 

@@ -41,16 +41,20 @@ def typed_trips(trip_records: DataFrame) -> DataFrame:
     Times that are not ``yyyy-MM-dd HH:mm[:ss]`` or are impossible become null.
     Codes stay text, compared exactly later.
     """
-    return scan_trips(trip_records).select(
-        "source_file",
-        "line_no",
-        "season",
+    return parse_trip_times(scan_trips(trip_records))
+
+
+def parse_trip_times(scanned: DataFrame) -> DataFrame:
+    """Replace the ``start_date``/``end_date`` text of scanned lines by parsed times.
+
+    Other columns (for example a ``copies`` count) pass through.
+    """
+    rest = [c for c in scanned.columns if c not in ("start_date", "end_date")]
+    return scanned.select(
+        *rest[:3],
         parse_wall_clock(F.col("start_date")).alias("start_ts"),
         parse_wall_clock(F.col("end_date")).alias("end_ts"),
-        "start_station_code",
-        "end_station_code",
-        "duration_sec",
-        "is_member",
+        *rest[3:],
     )
 
 

@@ -82,14 +82,20 @@ def join_hourly_weather(located: DataFrame, weather: DataFrame | SmallTable, how
     return joined.drop(*[f"_w_{k}" for k in _WEATHER_KEYS])
 
 
-def join_trip_zones(trips: DataFrame, zones: DataFrame | SmallTable) -> DataFrame:
-    """Label trips with the zone of their start and end station names.
+def join_trip_zones(trips: DataFrame, zones: DataFrame | SmallTable, by_position: bool = False) -> DataFrame:
+    """Label trips with the zone of their start and end stations.
 
-    Zones are looked up by name alone: a name listed at several positions
-    multiplies the trip, and a name without a zone drops it.
+    By default zones are looked up by name alone, as the original jobs did:
+    a name listed at several positions multiplies the trip, and a name
+    without a zone drops it.  With ``by_position`` the lookup also matches
+    the station's coordinates, so every trip appears once.
     """
     table = small_table(zones)
-    lookup = table.df.select("name", "zone").where(F.col("name").isNotNull())
-    start = table.side(lookup.select(F.col("name").alias("start_name"), F.col("zone").alias("start_zone")))
-    end = table.side(lookup.select(F.col("name").alias("end_name"), F.col("zone").alias("end_zone")))
-    return trips.join(start, "start_name").join(end, "end_name")
+    cols = ["name", "latitude", "longitude"] if by_position else ["name"]
+    lookup = table.df.select(*cols, "zone").where(F.col("name").isNotNull())
+
+    def side(prefix: str) -> DataFrame:
+        renamed = [F.col(c).alias(f"{prefix}_{c}") for c in cols] + [F.col("zone").alias(f"{prefix}_zone")]
+        return table.side(lookup.select(*renamed))
+
+    return trips.join(side("start"), [f"start_{c}" for c in cols]).join(side("end"), [f"end_{c}" for c in cols])

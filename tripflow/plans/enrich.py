@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from tripflow.functions.time import REFERENCE_HOUR_PERIOD, calendar_parts, cyclical
 from tripflow.operators.catalogue import station_catalogue
 from tripflow.operators.ids import count_copies, expand_copies, number_files, pack_trip_id
-from tripflow.operators.ingest import normalized_weather, typed_stations, typed_trips
+from tripflow.operators.ingest import (
+    normalized_weather,
+    parse_trip_times,
+    scan_trips,
+    typed_stations,
+    typed_trips,
+)
 from tripflow.operators.joins import join_hourly_weather, join_trip_endpoints, with_alternatives
 from tripflow.session import SmallTable, small_table
 from tripflow.sources.listing import (
@@ -120,6 +126,23 @@ def season_trips(raw: RawTables, dims: Dimensions | None = None) -> DataFrame:
     return typed_trips(_of_kind(raw.trip_records, listing, KIND_TRIPS))
 
 
+def enrich_trip_records(
+    trip_records: DataFrame,
+    dims: Dimensions,
+    *,
+    weather_how: str = "inner",
+    hour_period: float = REFERENCE_HOUR_PERIOD,
+) -> DataFrame:
+    """Enrich raw trip lines: copies are collapsed on the raw text, then parsed.
+
+    Collapsing first means the scan task only filters and pre-aggregates;
+    time parsing runs after the shuffle, once per distinct line.
+    """
+    scanned = scan_trips(_of_kind(trip_records, dims.listing, KIND_TRIPS))
+    lines = parse_trip_times(count_copies(scanned))
+    return enrich_counted_lines(lines, dims, weather_how=weather_how, hour_period=hour_period)
+
+
 def hourly_weather(raw: RawTables) -> DataFrame:
     """Normalised readings of weather files in the weather folder."""
     return normalized_weather(_of_kind(raw.weather_hourly, small_table(scan_seasons(raw.source_files)), KIND_WEATHER))
@@ -217,7 +240,7 @@ def ingest_enriched_trips(
     """
     require_valid_headers(raw.source_files)
     dims = prepare_dimensions(raw, with_weather)
-    trips = enrich_lines(season_trips(raw, dims), dims, weather_how=weather_how, hour_period=hour_period)
+    trips = enrich_trip_records(raw.trip_records, dims, weather_how=weather_how, hour_period=hour_period)
     catalogue = station_catalogue(dims.stations.df.select("season", "code", "name", "latitude", "longitude"))
     if output_dir is None:
         return Enriched(trips, catalogue)

@@ -23,7 +23,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.ingest import typed_trips
 from tripflow.plans import enrich
 from tripflow.sources.tables import RawTables
 
@@ -34,7 +33,7 @@ REFRESH_COLUMNS = [
 
 
 def _enriched_rows(trip_lines: DataFrame, dims: enrich.Dimensions) -> DataFrame:
-    return enrich.enrich_lines(typed_trips(trip_lines), dims)
+    return enrich.enrich_trip_records(trip_lines, dims)
 
 
 def _commit(spark: SparkSession, table_dir: str, version: str, files: DataFrame) -> None:

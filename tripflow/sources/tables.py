@@ -35,6 +35,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def union_seasons(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-season frames by column name (never by position).
+
+    Frames whose columns differ raise an error instead of shifting values;
+    repeated rows are kept.
+    """
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of one data folder, as lazily scanned DataFrames."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.ids import count_copies
-from tripflow.operators.ingest import typed_trips
+from tripflow.operators.ingest import parse_trip_times, scan_trips
 from tripflow.plans import enrich
 from tripflow.session import cut_lineage
 from tripflow.sources.listing import require_valid_headers
@@ -45,7 +45,7 @@ class StreamEnricher:
         return earlier.groupBy("source_file", "line_no").agg(F.sum("copies").alias("copy_base"))
 
     def enrich_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = count_copies(typed_trips(batch))
+        lines = parse_trip_times(count_copies(scan_trips(batch)))
         lines = lines.join(self.dims.trip_files.side(), "source_file")
         prior = self._prior_copies(lines, batch_id)
         if prior is not None:
