@@ -59,3 +59,11 @@ def test_matches_duckdb(spark, folder, name):
     got = rows_of(result)
     want = duckdb_rows(con, sql, result.columns)
     assert got == want, diff(got, want)
+
+
+def test_trip_distance_counts_match_duckdb(spark, small_dir):
+    result = rep.trip_distance_by_member(spark, small_dir).drop("median_distance_m")
+    con = duckdb_connection(small_dir)
+    got = rows_of(result, digits=6)
+    want = duckdb_rows(con, rep.TRIP_DISTANCE_COUNTS_SQL, result.columns, digits=6)
+    assert got == want, diff(got, want)

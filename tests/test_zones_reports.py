@@ -92,3 +92,14 @@ def test_station_activity_counts_round_trips_both_ways(spark):
     df = spark.createDataFrame(rows, "season int, start_name string, end_name string")
     got = {(r.season, r.name): (r.departures, r.arrivals, r.net_inflow) for r in reports.station_activity_by_season(df).collect()}
     assert got == {(2018, "A"): (2, 1, -1), (2018, "B"): (0, 1, 1), (2019, "A"): (0, 1, 1), (2019, "B"): (1, 0, -1)}
+
+
+def test_zone_hour_net_flow(spark):
+    import datetime as dt
+
+    rows = [(0, 1, dt.datetime(2018, 6, 1, 8, 5), dt.datetime(2018, 6, 1, 8, 50)),
+            (1, 1, dt.datetime(2018, 6, 1, 9, 0), None),
+            (1, 0, dt.datetime(2018, 6, 1, 8, 10), dt.datetime(2018, 6, 1, 9, 1))]
+    df = spark.createDataFrame(rows, "start_zone int, end_zone int, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    got = {(r.zone, r.hour): (r.departures, r.arrivals, r.net_inflow) for r in reports.zone_hour_net_flow(df).collect()}
+    assert got == {(0, 8): (1, 0, -1), (1, 8): (1, 1, 0), (1, 9): (1, 0, -1), (0, 9): (0, 1, 1)}

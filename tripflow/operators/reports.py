@@ -207,3 +207,48 @@ def station_activity_by_season(located: DataFrame) -> DataFrame:
         .agg(F.sum("e.dep").cast("bigint").alias("departures"), F.sum("e.arr").cast("bigint").alias("arrivals"))
         .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
     )
+
+
+def zone_hour_net_flow(zone_trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow per (zone, hour of day).
+
+    A trip departs its start zone in the hour of ``start_ts`` and arrives in
+    its end zone in the hour of ``end_ts``; a null time yields no event.
+    """
+    events = zone_trips.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_zone").alias("zone"), F.hour("start_ts").alias("hour"),
+                         F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("end_zone").alias("zone"), F.hour("end_ts").alias("hour"),
+                         F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        ).alias("e")
+    ).where(F.col("e.hour").isNotNull())
+    return (
+        events.groupBy(F.col("e.zone").alias("zone"), F.col("e.hour").alias("hour"))
+        .agg(F.sum("e.dep").cast("bigint").alias("departures"), F.sum("e.arr").cast("bigint").alias("arrivals"))
+        .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+    )
+
+
+def trip_distance_by_member(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Straight-line trip distance per season and rider type.
+
+    ``n`` trips with both positions known, mean and approximate median
+    distance (Greenwald-Khanna, rank error at most n / accuracy) and the
+    share of round trips (distance 0).
+    """
+    from tripflow.functions.geo import haversine_m
+
+    located = enriched.where(
+        F.col("is_member").isNotNull() & F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull()
+        & F.col("end_latitude").isNotNull() & F.col("end_longitude").isNotNull()
+    ).withColumn("d", haversine_m(F.col("start_latitude"), F.col("start_longitude"),
+                                  F.col("end_latitude"), F.col("end_longitude")))
+    return located.groupBy("season", "is_member").agg(
+        F.count("*").alias("n"),
+        F.avg("d").alias("mean_distance_m"),
+        F.percentile_approx("d", 0.5, accuracy).alias("median_distance_m"),
+        (F.count_if(F.col("d") == 0) / F.count("*")).alias("round_trip_share"),
+    )

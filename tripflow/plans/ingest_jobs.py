@@ -156,7 +156,6 @@ def order_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.number_in_order(trips, ["start_ts", "trip_id"], "position")
 
 
-ENRICHED_TRIPS_SQL = "WITH " + ENRICHED_SQL
 
 
 def refresh_enriched_trips_month(spark: SparkSession, data_dir: str) -> DataFrame:

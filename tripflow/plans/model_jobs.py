@@ -310,3 +310,12 @@ def hyperparameter_search_forest(spark: SparkSession, data_dir: str,
         "num_trees int, max_depth int, validation_accuracy double, validation_weighted_f1 double, "
         "test_accuracy double, test_weighted_f1 double, best boolean",
     )
+
+
+def zone_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the zone tree on its test rows: which zones it mixes up."""
+    fitted = fit_zone_classifier(TripData(spark, data_dir), "tree")
+    return fitted.predictions.groupBy(
+        F.col("end_zone").cast("int").alias("end_zone"),
+        F.col("prediction").cast("int").alias("predicted_zone"),
+    ).agg(F.count("*").alias("trips"))

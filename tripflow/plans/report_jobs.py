@@ -130,3 +130,27 @@ def join_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id", "season", "start_name", "end_name", "is_member", "duration_sec", "month",
         "day_of_week", "hour", "hour_sin", "hour_cos", "temperature", "start_zone", "end_zone",
     )
+
+
+def zone_hour_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net bike inflow per zone and hour of day: where bikes pile up or run out."""
+    return reports.zone_hour_net_flow(TripData(spark, data_dir).zone_trips)
+
+
+def trip_distance_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance profile of trips per season and rider type (commuting versus leisure)."""
+    return reports.trip_distance_by_member(TripData(spark, data_dir).enriched.table())
+
+
+TRIP_DISTANCE_COUNTS_SQL = "WITH " + ENRICHED_SQL + """
+SELECT season, is_member, count(*) AS n,
+       avg(2 * 6371008.8 * asin(sqrt(least(1.0, greatest(0.0,
+           pow(sin(radians(end_latitude - start_latitude) / 2), 2)
+           + cos(radians(start_latitude)) * cos(radians(end_latitude))
+             * pow(sin(radians(end_longitude - start_longitude) / 2), 2)))))) AS mean_distance_m,
+       count(*) FILTER (WHERE start_latitude = end_latitude AND start_longitude = end_longitude) / count(*)
+         AS round_trip_share
+FROM enriched
+WHERE is_member IS NOT NULL AND start_latitude IS NOT NULL AND start_longitude IS NOT NULL
+  AND end_latitude IS NOT NULL AND end_longitude IS NOT NULL
+GROUP BY 1, 2"""
