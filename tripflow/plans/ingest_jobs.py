@@ -15,7 +15,6 @@ from tripflow.operators import ids, joins, ordering
 from tripflow.plans import enrich
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import (
-    ENRICHED_SQL,
     LOCATED_SQL,
     SEASON_FILES_SQL,
     TYPED_STATIONS_SQL,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.operators import catalogue, quality, reports, spatial, zones
 from tripflow.plans.context import TripData
