@@ -20,10 +20,22 @@ class TripData:
     zone-based job reads it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None, raw: RawTables | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw: RawTables = load_raw_tables(spark, data_dir)
+        self.raw: RawTables = raw if raw is not None else load_raw_tables(spark, data_dir)
+
+    @classmethod
+    def from_raw(cls, raw: RawTables) -> "TripData":
+        """Jobs over raw tables built elsewhere, e.g. from CSV exports."""
+        return cls(raw.trip_records.sparkSession, None, raw)
+
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, root: str) -> "TripData":
+        """Jobs over a folder of exported CSV files (see :mod:`tripflow.sources.csv_files`)."""
+        from tripflow.sources.csv_files import read_data_folder
+
+        return cls(spark, None, read_data_folder(spark, root))
 
     @cached_property
     def scanned(self) -> DataFrame:
