@@ -6,6 +6,7 @@ import pytest
 
 from tripflow.plans import evaluation_jobs as ev
 from tripflow.plans import ingest_jobs as ing
+from tripflow.plans import model_jobs as mj
 from tripflow.plans import quality_jobs as qa
 from tripflow.plans import report_jobs as rep
 from tripflow.plans import station_jobs as st
@@ -43,6 +44,8 @@ CASES = {
     "per_class_metrics": (ev.per_class_metrics, ev.PER_CLASS_METRICS_SQL),
     "coordinate_rmse": (ev.coordinate_rmse, ev.COORDINATE_RMSE_SQL),
     "destination_density": (ev.destination_density, ev.DESTINATION_DENSITY_SQL),
+    "station_code_reassignments": (st.station_code_reassignments, st.CODE_REASSIGNMENTS_SQL),
+    "index_categorical_features": (mj.index_categorical_features, mj.INDEX_CATEGORICAL_SQL),
 }
 
 
@@ -67,3 +70,15 @@ def test_trip_distance_counts_match_duckdb(spark, small_dir):
     got = rows_of(result, digits=6)
     want = duckdb_rows(con, rep.TRIP_DISTANCE_COUNTS_SQL, result.columns, digits=6)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("dir_fixture", ["small_dir", "odd_dir"])
+def test_enriched_trips_match_duckdb_except_ids(spark, request, dir_fixture):
+    from tripflow.plans.sql_views import ENRICHED_SQL
+
+    folder = request.getfixturevalue(dir_fixture)
+    result = ing.ingest_enriched_trips(spark, folder).drop("trip_id")
+    con = duckdb_connection(folder)
+    got = rows_of(result)
+    want = duckdb_rows(con, "WITH " + ENRICHED_SQL + " SELECT * FROM enriched", result.columns)
+    assert got == want, diff(got, want)

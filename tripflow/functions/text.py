@@ -21,4 +21,4 @@ def name_key(name: Column) -> Column:
     Spark has no Unicode normaliser, so NFC runs in an Arrow-batched pandas
     function; it is applied to station lists only, never to trip rows.
     """
-    return F.lower(F.regexp_replace(F.trim(_nfc(name)), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(_nfc(name), r"\s+", " ")))

@@ -134,10 +134,22 @@ def partition_cost(assigned: DataFrame, label: str = "cluster") -> float:
 
 
 def choose_zone_count(
-    catalogue: DataFrame, k_values=range(2, 21), seed: int = DEFAULT_SEED
+    catalogue: DataFrame, k_values=range(2, 21), seed: int = DEFAULT_SEED, parallel_fits: int = 4
 ) -> DataFrame:
-    """Within-zone spread (k-means cost) of a converged partition for each k."""
+    """Within-zone spread (k-means cost) of a converged partition for each k.
+
+    The fits are independent, so up to ``parallel_fits`` of them are
+    submitted concurrently; each is a series of small Spark jobs over the
+    catalogue, and concurrent submission keeps the executors busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     points = cut_lineage(zone_points(catalogue))
-    rows = [(int(k), float(partition_cost(fit_zones(points, int(k), seed)))) for k in k_values]
+
+    def cost(k: int) -> tuple[int, float]:
+        return int(k), float(partition_cost(fit_zones(points, int(k), seed)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        rows = list(pool.map(cost, k_values))
     spark = catalogue.sparkSession
     return spark.createDataFrame(rows, "k int, cost double")

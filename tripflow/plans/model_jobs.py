@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import features as feature_ops
 from tripflow.operators import metrics, models, sampling, spatial
 from tripflow.plans.context import TripData
+from tripflow.plans.sql_views import ENRICHED_SQL
 from tripflow.session import cut_lineage, new_output_dir
 
 CLASSIFIER_NAMES = {"tree": "decision_tree_classifier", "forest": "random_forest_classifier"}
@@ -192,6 +193,18 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_ops.index_categorical_features(trips, CATEGORICAL_CANDIDATES, 20)
 
 
+INDEX_CATEGORICAL_SQL = "WITH " + ENRICHED_SQL + """,
+v AS (SELECT 'month' AS feature, month AS value FROM enriched UNION
+      SELECT 'day_of_week', day_of_week FROM enriched UNION
+      SELECT 'hour', hour FROM enriched UNION
+      SELECT 'is_member', is_member FROM enriched),
+c AS (SELECT feature, count(value) AS n_distinct, list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS vals
+      FROM v GROUP BY feature)
+SELECT feature, n_distinct, n_distinct <= 20 AS categorical,
+       CASE WHEN n_distinct <= 20 THEN vals ELSE [] END AS categories
+FROM c"""
+
+
 # -------------------------------------------------------------- experiments
 
 def fit_station_classifier(data: TripData, kind: str = "tree",

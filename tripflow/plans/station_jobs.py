@@ -55,6 +55,14 @@ def station_code_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.station_code_reassignments(TripData(spark, data_dir).stations)
 
 
+CODE_REASSIGNMENTS_SQL = "WITH " + TYPED_STATIONS_SQL + """,
+k AS (SELECT code, season, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS key
+      FROM typed_stations WHERE code IS NOT NULL AND name IS NOT NULL)
+SELECT code, CAST(count(DISTINCT key) AS INTEGER) AS n_names,
+       list_sort(list_distinct(list(season))) AS seasons, list_sort(list_distinct(list(key))) AS names
+FROM k GROUP BY code HAVING count(DISTINCT key) >= 2"""
+
+
 def build_station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means zones (k = 10) of the catalogue positions; the zone table is written."""
     data = TripData(spark, data_dir)
