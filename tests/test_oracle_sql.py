@@ -14,6 +14,7 @@ from tripflow.testing import diff, duckdb_connection, duckdb_rows, rows_of
 
 CASES = {
     "scan_seasons": (ing.scan_seasons, ing.SCAN_SEASONS_SQL),
+    "validate_source_headers": (ing.validate_source_headers, ing.VALIDATE_SOURCE_HEADERS_SQL),
     "scan_trips": (ing.scan_trips, ing.SCAN_TRIPS_SQL),
     "typed_trips": (ing.typed_trips, ing.TYPED_TRIPS_QUERY_SQL),
     "typed_stations": (ing.typed_stations, ing.TYPED_STATIONS_QUERY_SQL),

@@ -66,6 +66,45 @@ def test_departure_stream_equals_batch_grouping(spark, small_dir):
     assert rows_of(got) == rows_of(want.select(*got.columns))
 
 
+def test_net_flow_stream_equals_batch_grouping(spark, small_dir):
+    data = TripData(spark, small_dir)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    files = sorted(r.source_file for r in data.raw.trip_records.select("source_file").distinct().collect())
+    land(data.raw.trip_records, landing, files)
+    monitoring.start_net_flow_stream(trip_line_stream(spark, f"{landing}/*", 7), data.stations, out).awaitTermination()
+    got = monitoring.net_flow_table(spark, out)
+    rows = data.located.select("season", "start_name", "end_name", "start_ts", "end_ts").collect()
+    want = {}
+    for r in rows:
+        if r.start_ts is not None:
+            key = (r.season, r.start_name, r.start_ts.date())
+            want[key] = (want.get(key, (0, 0))[0] + 1, want.get(key, (0, 0))[1])
+        if r.end_ts is not None:
+            key = (r.season, r.end_name, r.end_ts.date())
+            want[key] = (want.get(key, (0, 0))[0], want.get(key, (0, 0))[1] + 1)
+    assert {(r.season, r.name, r.day): (r.departures, r.arrivals) for r in got.collect()} == want
+    assert all(r.net_inflow == r.arrivals - r.departures for r in got.collect())
+
+
+def test_scoring_stream_equals_batch_scoring(spark, small_dir):
+    from tripflow.plans import model_jobs
+    from tripflow.streaming import scoring
+
+    data = TripData(spark, small_dir)
+    model = model_jobs.fit_zone_classifier(data, "tree").model
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    files = sorted(r.source_file for r in data.raw.trip_records.select("source_file").distinct().collect())
+    land(data.raw.trip_records, landing, files)
+    scoring.start_scoring_stream(data.raw, trip_line_stream(spark, f"{landing}/*", 10), data.zones,
+                                 model, out).awaitTermination()
+    streamed = scoring.predictions_table(spark, out)
+    batch = model_jobs.score_trips(model, data.zone_trips)
+    assert rows_of(streamed.drop("trip_id")) == rows_of(batch.drop("trip_id"))
+    assert streamed.count() == batch.count()
+
+
 def test_refresh_in_any_order_equals_batch(spark, small_dir):
     data = TripData(spark, small_dir)
     table = tempfile.mkdtemp(prefix="refresh-")

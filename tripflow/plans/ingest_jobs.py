@@ -42,6 +42,33 @@ def validate_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.validate_source_headers(TripData(spark, data_dir).raw.source_files)
 
 
+VALIDATE_SOURCE_HEADERS_SQL = "WITH " + SEASON_FILES_SQL + """,
+f AS (
+  SELECT s.file_path, s.kind, f.header, string_split(f.header, ',') AS names,
+         CASE s.kind WHEN 'trips' THEN ['start_date', 'start_station_code', 'end_date', 'end_station_code',
+                                        'duration_sec', 'is_member']
+                     WHEN 'stations' THEN ['code', 'name', 'latitude', 'longitude']
+                     ELSE ['Year', 'Month', 'Day', 'Time', 'Temp (°C)', 'Weather'] END AS expected
+  FROM season_files s JOIN source_files f USING (file_path)
+  WHERE s.kind IN ('trips', 'stations', 'weather')
+),
+d AS (
+  SELECT *,
+         CASE WHEN header IS NULL THEN list_sort(expected)
+              ELSE list_sort(list_distinct(list_filter(expected, lambda x: NOT list_contains(names, x)))) END AS missing,
+         CASE WHEN kind = 'weather' OR header IS NULL THEN []::VARCHAR[]
+              ELSE list_sort(list_distinct(list_filter(names, lambda x: NOT list_contains(expected, x)))) END AS extra
+  FROM f
+)
+SELECT file_path, kind,
+       CASE WHEN header IS NULL OR len(missing) > 0 THEN 'missing'
+            WHEN len(extra) > 0 THEN 'extra'
+            WHEN kind <> 'weather' AND names <> expected THEN 'reordered'
+            ELSE 'ok' END AS status,
+       missing AS missing_columns, extra AS extra_columns
+FROM d"""
+
+
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-field trip lines of all seasons with their season, untouched."""
     return TripData(spark, data_dir).scanned
