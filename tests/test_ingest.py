@@ -219,12 +219,3 @@ def test_zone_join_by_name_multiplies_and_by_position_does_not(spark):
     exact = joins.join_trip_zones(trips, zones, by_position=True).collect()
     assert [(r.start_zone, r.end_zone) for r in exact] == [(0, 2)]
 
-
-def test_hot_copy_groups_expand_in_chunks(spark):
-    # One line repeated 2,500 times next to ordinary lines; chunks of 1,000.
-    rows = [("f", 1, 2500), ("f", 2, 1), ("f", 3, 2)]
-    df = spark.createDataFrame(rows, "source_file string, line_no long, copies long")
-    out = ids.expand_copies(df, hot_copies=1000)
-    got = sorted((r.line_no, r.variant) for r in out.collect())
-    want = sorted([(1, v) for v in range(2500)] + [(2, 0), (3, 0), (3, 1)])
-    assert got == want

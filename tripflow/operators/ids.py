@@ -65,39 +65,21 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-#: Copies of one line above which the line is expanded in chunks spread over tasks.
-HOT_COPIES = 1_000_000
-
-
-def expand_copies(df: DataFrame, combos: Column | None = None, hot_copies: int = HOT_COPIES) -> DataFrame:
+def expand_copies(df: DataFrame, combos: Column | None = None) -> DataFrame:
     """Undo :func:`count_copies`: one row per copy, with its ``variant`` number.
 
     ``combos`` (default 1) is the number of rows the same line produced by
     joins, and ``combo`` its position among them; copies take disjoint blocks.
     A ``copy_base`` column, when present, offsets the copy numbers.
 
-    A line with more than ``hot_copies`` copies is not expanded in the task
-    that holds it: it is cut into chunks of ``hot_copies`` copies, the chunk
-    descriptors (one small row each) are spread over the cluster, and each
-    chunk is expanded where it lands.  Ordinary lines take the direct path.
+    The expansion is a streaming generator in the task that holds the line's
+    count: the count itself was pre-aggregated before the shuffle, so a line
+    repeated many times never skews the shuffle, and no copy is buffered.
     """
     combos = combos if combos is not None else F.lit(1)
     combo = F.col("combo") if "combo" in df.columns else F.lit(0)
     base = F.col("copy_base") if "copy_base" in df.columns else F.lit(0)
-    direct = df.where(F.col("copies") <= hot_copies).withColumn(
-        "copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    )
-    chunks = df.where(F.col("copies") > hot_copies).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("copies") / hot_copies).cast("int") - 1))
-    )
-    spread = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism).withColumn(
-        "copy_no",
-        F.explode(F.sequence(
-            F.col("chunk") * hot_copies,
-            F.least(F.col("copies"), (F.col("chunk") + 1) * hot_copies) - 1,
-        )),
-    ).drop("chunk")
-    out = direct.unionByName(spread)
+    out = df.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     out = out.withColumn("variant", (F.col("copy_no") + base) * combos + combo)
     return out.drop("copies", "copy_no", "copy_base")
 

@@ -136,10 +136,11 @@ def enrich_trip_records(
     """Enrich raw trip lines: copies are collapsed on the raw text, then parsed.
 
     Collapsing first means the scan task only filters and pre-aggregates;
-    time parsing runs after the shuffle, once per distinct line.
+    time parsing runs after the shuffle, once per distinct line.  Lines of
+    files outside the season folders drop at the join with the numbered
+    trip files.
     """
-    scanned = scan_trips(_of_kind(trip_records, dims.listing, KIND_TRIPS))
-    lines = parse_trip_times(count_copies(scanned))
+    lines = parse_trip_times(count_copies(scan_trips(trip_records)))
     return enrich_counted_lines(lines, dims, weather_how=weather_how, hour_period=hour_period)
 
 
