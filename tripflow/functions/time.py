@@ -18,8 +18,10 @@ WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
 # Weather files give the hour as HH:mm, 00:00 to 23:59.
 CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d$"
 
-#: The reference hour period: 23 makes 23:00 and 00:00 the same point.
-REFERENCE_HOUR_PERIOD = 23
+#: Period of the trip table's ``hour_sin``/``hour_cos`` features.  It is 23,
+#: which makes 23:00 and 00:00 the same point; models trained on the table
+#: expect exactly these values.
+FEATURE_HOUR_PERIOD = 23
 #: The period that matches the stated intent of a 24-hour circle.
 DAY_HOUR_PERIOD = 24
 

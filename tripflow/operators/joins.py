@@ -4,7 +4,7 @@ All dimension sides (stations of a season, weather hours, the zone table)
 are small and fixed in size, so each is broadcast after a row-count check;
 the trip side never shuffles.  A start station that carries a third of all
 trips therefore causes no skew.  Joins are inner: null or unmatched keys drop
-the trip, as in the original jobs.
+the trip.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def join_hourly_weather(located: DataFrame, weather: DataFrame | SmallTable, how
 def join_trip_zones(trips: DataFrame, zones: DataFrame | SmallTable, by_position: bool = False) -> DataFrame:
     """Label trips with the zone of their start and end stations.
 
-    By default zones are looked up by name alone, as the original jobs did:
+    By default zones are looked up by name alone, which is how the zone tables are keyed:
     a name listed at several positions multiplies the trip, and a name
     without a zone drops it.  With ``by_position`` the lookup also matches
     the station's coordinates, so every trip appears once.

@@ -6,9 +6,9 @@ Training data is checkpointed once (reliably, in the shared folder), since
 tree learners pass over it many times.
 
 Classifiers predict the destination zone (or station); regressors predict
-one end coordinate each.  Settings follow MLlib's defaults that the project
-relies on: depth 5, 32 bins, gini or variance impurity, 20 trees per forest
-with bootstrap samples and square-root (classification) or one-third
+one end coordinate each.  Settings are MLlib's defaults, stated explicitly:
+depth 5, 32 bins, gini or variance impurity, 20 trees per forest with
+bootstrap samples and square-root (classification) or one-third
 (regression) feature subsets.
 """
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripflow.session import cut_lineage
 
-#: Number of zones the project uses.
+#: Default number of zones.
 DEFAULT_ZONES = 10
 DEFAULT_SEED = 1
 _FIT_PARTITIONS = 4

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import REFERENCE_HOUR_PERIOD, calendar_parts, cyclical
+from tripflow.functions.time import FEATURE_HOUR_PERIOD, calendar_parts, cyclical
 from tripflow.operators.catalogue import station_catalogue
 from tripflow.operators.ids import count_copies, expand_copies, number_files, pack_trip_id
 from tripflow.operators.ingest import (
@@ -131,7 +131,7 @@ def enrich_trip_records(
     dims: Dimensions,
     *,
     weather_how: str = "inner",
-    hour_period: float = REFERENCE_HOUR_PERIOD,
+    hour_period: float = FEATURE_HOUR_PERIOD,
 ) -> DataFrame:
     """Enrich raw trip lines: copies are collapsed on the raw text, then parsed.
 
@@ -154,7 +154,7 @@ def enrich_lines(
     dims: Dimensions,
     *,
     weather_how: str = "inner",
-    hour_period: float = REFERENCE_HOUR_PERIOD,
+    hour_period: float = FEATURE_HOUR_PERIOD,
 ) -> DataFrame:
     """Locate, weather-join and identify typed trip lines.
 
@@ -168,7 +168,7 @@ def enrich_counted_lines(
     dims: Dimensions,
     *,
     weather_how: str = "inner",
-    hour_period: float = REFERENCE_HOUR_PERIOD,
+    hour_period: float = FEATURE_HOUR_PERIOD,
 ) -> DataFrame:
     """As :func:`enrich_lines`, for typed lines already collapsed with a ``copies`` count.
 
@@ -230,7 +230,7 @@ def ingest_enriched_trips(
     output_dir: str | None = None,
     with_weather: bool = True,
     weather_how: str = "inner",
-    hour_period: float = REFERENCE_HOUR_PERIOD,
+    hour_period: float = FEATURE_HOUR_PERIOD,
 ) -> Enriched:
     """Run the ingest job over one data folder.
 

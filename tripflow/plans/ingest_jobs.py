@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import DAY_HOUR_PERIOD, REFERENCE_HOUR_PERIOD, calendar_parts, cyclical
+from tripflow.functions.time import DAY_HOUR_PERIOD, FEATURE_HOUR_PERIOD, calendar_parts, cyclical
 from tripflow.operators import ids, joins, ordering
 from tripflow.plans import enrich
 from tripflow.plans.context import TripData
@@ -163,7 +163,7 @@ def cyclical_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = typed.where(F.col("start_ts").isNotNull()).groupBy(F.hour("start_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    s23, c23 = cyclical(F.col("hour"), REFERENCE_HOUR_PERIOD)
+    s23, c23 = cyclical(F.col("hour"), FEATURE_HOUR_PERIOD)
     s24, c24 = cyclical(F.col("hour"), DAY_HOUR_PERIOD)
     return counts.select("hour", "trips", s23.alias("sin23"), c23.alias("cos23"),
                          s24.alias("sin24"), c24.alias("cos24"))

@@ -25,7 +25,7 @@ CLASSIFIER_NAMES = {"tree": "decision_tree_classifier", "forest": "random_forest
 REGRESSOR_NAMES = {"tree": "decision_tree_regressor", "forest": "random_forest_regressor"}
 MODEL_CODES = {"dtc": ("classifier", "tree"), "rfc": ("classifier", "forest"),
                "dtr": ("regressor", "tree"), "rfr": ("regressor", "forest")}
-#: Undersampling ratio the project uses: keep up to twice the smallest zone.
+#: Undersampling ratio of the zone classifiers: keep up to twice the smallest zone.
 BALANCE_RATIO = 2.0
 DEFAULT_FEATURES = ["start_latitude", "start_longitude", "month", "day_of_week", "hour_sin", "hour_cos", "temperature"]
 CATEGORICAL_CANDIDATES = ["month", "day_of_week", "hour", "is_member"]
@@ -37,7 +37,7 @@ def fit_zone_classifier(data: TripData, kind: str = "tree", seed: int = sampling
                         balance_first: bool = True) -> models.TrainedClassifier:
     """Balance zone-labelled trips (ratio 2), split 80/20 and fit a tree or forest.
 
-    With ``balance_first`` (the project's order) the test rows are balanced
+    With ``balance_first`` (the default order) the test rows are balanced
     too; otherwise only the training rows are undersampled.
     """
     trips = data.stored_zone_trips
