@@ -57,7 +57,12 @@ def test_departure_stream_equals_batch_grouping(spark, small_dir):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="stream-out-")
     files = sorted(r.source_file for r in data.raw.trip_records.select("source_file").distinct().collect())
-    land(data.raw.trip_records, landing, files)
+    half = len(files) // 2
+    land(data.raw.trip_records, landing, files[:half])
+    monitoring.start_departures_stream(trip_line_stream(spark, f"{landing}/*", 5), data.stations, out).awaitTermination()
+    monitoring.compact_departures(spark, out)
+    # More files after the compaction: reads combine the snapshot with newer batches.
+    land(data.raw.trip_records, landing, files[half:])
     monitoring.start_departures_stream(trip_line_stream(spark, f"{landing}/*", 5), data.stations, out).awaitTermination()
     got = monitoring.departures_table(spark, out)
     want = (data.located.where(F.col("start_ts").isNotNull())

@@ -35,6 +35,7 @@ def stream_station_departures_hourly(spark: SparkSession, data_dir: str, output_
     out = output_dir or new_output_dir(spark, "stream_departures")
     stations = cut_lineage(TripData(spark, data_dir).stations)
     monitoring.start_departures_stream(_lines(spark, data_dir), stations, out).awaitTermination()
+    monitoring.compact_departures(spark, out)
     return monitoring.departures_table(spark, out)
 
 
@@ -43,6 +44,7 @@ def stream_station_net_flow_daily(spark: SparkSession, data_dir: str, output_dir
     out = output_dir or new_output_dir(spark, "stream_net_flow")
     stations = cut_lineage(TripData(spark, data_dir).stations)
     monitoring.start_net_flow_stream(_lines(spark, data_dir), stations, out).awaitTermination()
+    monitoring.compact_net_flow(spark, out)
     return monitoring.net_flow_table(spark, out)
 
 

@@ -5,7 +5,8 @@ arrives late, however far behind, still updates its hour or day.  The state
 holds one entry per (season, station, hour or day), bounded by the station
 list and the calendar, not by the number of trips.  Updated counts are
 appended per batch to an update log; the current table keeps, per key, the
-value of the latest batch.
+value of the latest batch.  Compaction writes the current values as a
+snapshot, after which reads skip the update batches it covers.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.ingest import typed_trips
 from tripflow.operators.joins import join_trip_endpoints
-from tripflow.streaming.sources import latest_values, read_batches, write_batch
+from tripflow.streaming.sources import compact, current_values, write_batch
+
+DEPARTURE_KEYS = ["season", "start_name", "window_start"]
+NET_FLOW_KEYS = ["season", "name", "day"]
 
 
 def _start_update_stream(counts: DataFrame, output_dir: str, available_now: bool) -> StreamingQuery:
@@ -48,8 +52,12 @@ def start_departures_stream(trip_lines: DataFrame, stations: DataFrame, output_d
 
 
 def departures_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    updates = read_batches(spark, f"{output_dir}/updates")
-    return latest_values(updates, ["season", "start_name", "window_start"], ["trips"])
+    """Current hourly departures written by the departures stream."""
+    return current_values(spark, output_dir, DEPARTURE_KEYS, ["trips"])
+
+
+def compact_departures(spark: SparkSession, output_dir: str) -> int | None:
+    return compact(spark, output_dir, DEPARTURE_KEYS, ["trips"])
 
 
 def station_net_flow_daily(trip_lines: DataFrame, stations: DataFrame) -> DataFrame:
@@ -81,6 +89,10 @@ def start_net_flow_stream(trip_lines: DataFrame, stations: DataFrame, output_dir
 
 
 def net_flow_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    updates = read_batches(spark, f"{output_dir}/updates")
-    current = latest_values(updates, ["season", "name", "day"], ["departures", "arrivals"])
+    """Current daily departures, arrivals and net inflow written by the net-flow stream."""
+    current = current_values(spark, output_dir, NET_FLOW_KEYS, ["departures", "arrivals"])
     return current.withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+
+
+def compact_net_flow(spark: SparkSession, output_dir: str) -> int | None:
+    return compact(spark, output_dir, NET_FLOW_KEYS, ["departures", "arrivals"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -50,3 +51,43 @@ def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> Dat
     """Current value of each key from an update log: the row of its highest batch_id."""
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{folder}/snapshots")
+    except AnalysisException:
+        return None  # not compacted yet
+    # Only the partition column is read: one value per snapshot folder.
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def current_values(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Current values of an update log kept under ``folder``.
+
+    Reads the latest snapshot (if any) and only the update batches after it,
+    so the cost of a read does not grow with the number of batches.
+    """
+    updates = read_batches(spark, f"{folder}/updates")
+    upto = _latest_snapshot(spark, folder)
+    if upto is None:
+        return latest_values(updates, keys, values)
+    snap = spark.read.parquet(f"{folder}/snapshots").where(F.col("upto") == upto).select(
+        *keys, *values, F.col("upto").alias("batch_id")
+    )
+    newer = updates.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+    return latest_values(snap.unionByName(newer), keys, values)
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> int | None:
+    """Write the current values as a snapshot up to the last written batch.
+
+    Earlier update batches stay on disk but are no longer read.  Returns
+    the batch id the snapshot covers.
+    """
+    last = read_batches(spark, f"{folder}/updates").agg(F.max("batch_id")).first()[0]
+    if last is None or last == _latest_snapshot(spark, folder):
+        return last
+    current = current_values(spark, folder, keys, values)
+    current.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={last}")
+    return last
