@@ -24,6 +24,7 @@ class TripData:
         self.spark = spark
         self.data_dir = data_dir
         self.raw: RawTables = raw if raw is not None else load_raw_tables(spark, data_dir)
+        self._enriched_stored = False
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "TripData":
@@ -63,11 +64,12 @@ class TripData:
 
     def materialize_enriched(self) -> enrich.Enriched:
         """Checkpoint the enriched trips once, for jobs that read them many times."""
-        if not self.__dict__.get("_enriched_stored"):
+        if not self._enriched_stored:
             current = self.enriched
+            # Replace the cached value; zone labels are rebuilt from the stored trips.
             self.__dict__["enriched"] = enrich.Enriched(cut_lineage(current.trips), current.catalogue)
             self.__dict__.pop("zone_trips", None)
-            self.__dict__["_enriched_stored"] = True
+            self._enriched_stored = True
         return self.enriched
 
     @cached_property
