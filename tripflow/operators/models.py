@@ -2,8 +2,9 @@
 
 Each trainer returns a fitted ``PipelineModel`` together with its test
 predictions and metrics, so callers can save, reuse or score with it.
-Training data is checkpointed once (reliably, in the shared folder), since
-tree learners pass over it many times.
+Training rows are cached while a model is fitted, since tree learners pass
+over them many times; the jobs feed them from a checkpointed table, so a
+lost cached block is recomputed from stored data, not from the raw files.
 
 Classifiers predict the destination zone (or station); regressors predict
 one end coordinate each.  Settings are MLlib's defaults, stated explicitly:
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.features import drop_invalid_features
 from tripflow.operators.metrics import classification_metrics, rmse
-from tripflow.session import cut_lineage
+from pyspark import StorageLevel
+
+_CACHE = StorageLevel.MEMORY_AND_DISK
 
 TIME_FEATURES = ["month", "day_of_week", "hour_sin", "hour_cos"]
 ZONE_FEATURES = ["start_zone"] + TIME_FEATURES
@@ -82,7 +85,7 @@ def train_classifier(
     fitted on training rows and keeps unseen values, so a zone or month seen
     only at scoring time is scored without error.
     """
-    train = cut_lineage(drop_invalid_features(train, features).where(F.col(label).isNotNull()))
+    train = drop_invalid_features(train, features).where(F.col(label).isNotNull()).persist(_CACHE)
     test = drop_invalid_features(test, features).where(F.col(label).isNotNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
@@ -91,6 +94,7 @@ def train_classifier(
         tree_classifier(kind, label),
     ])
     model = pipeline.fit(train)
+    train.unpersist()
     predictions = model.transform(test)
     return TrainedClassifier(model, predictions, classification_metrics(predictions, label, "prediction"))
 
@@ -107,7 +111,7 @@ def train_station_classifier(
     Metrics compare names: ``predicted_name`` against ``end_name``.
     """
     cols = ["start_name", "end_name"] + list(features)
-    train = cut_lineage(drop_invalid_features(train, cols))
+    train = drop_invalid_features(train, cols).persist(_CACHE)
     test = drop_invalid_features(test, cols)
     start_idx = StringIndexer(inputCol="start_name", outputCol="start_idx", handleInvalid="keep").fit(train)
     label_idx = StringIndexer(inputCol="end_name", outputCol="label", handleInvalid="keep").fit(train)
@@ -120,6 +124,7 @@ def train_station_classifier(
         IndexToString(inputCol="prediction", outputCol="predicted_name", labels=label_idx.labels),
     ])
     model = pipeline.fit(train)
+    train.unpersist()
     predictions = model.transform(test)
     return TrainedClassifier(model, predictions, classification_metrics(predictions, "end_name", "predicted_name"))
 
@@ -152,7 +157,7 @@ def train_coordinate_regressors(
         "end_longitude": coordinate_features("longitude"),
     }
     short = {"end_latitude": "latitude", "end_longitude": "longitude"}
-    train = cut_lineage(train)
+    train = train.persist(_CACHE)
     stages, metric_frames = [], []
     for target, feats in feature_sets.items():
         axis = short[target]
@@ -166,6 +171,7 @@ def train_coordinate_regressors(
         stages.extend(fitted.stages)
         scored = fitted.transform(drop_invalid_features(test, feats + [target]))
         metric_frames.append(rmse(scored, target, f"predicted_{axis}").select(F.lit(target).alias("target"), "n", "rmse"))
+    train.unpersist()
     model = PipelineModel(stages=stages)
     all_feats = sorted({f for fs in feature_sets.values() for f in fs} | set(feature_sets))
     paired = model.transform(drop_invalid_features(test, all_feats)).select(
