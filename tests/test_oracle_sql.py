@@ -47,6 +47,7 @@ CASES = {
     "destination_density": (ev.destination_density, ev.DESTINATION_DENSITY_SQL),
     "station_code_reassignments": (st.station_code_reassignments, st.CODE_REASSIGNMENTS_SQL),
     "index_categorical_features": (mj.index_categorical_features, mj.INDEX_CATEGORICAL_SQL),
+    "weather_effect_on_duration": (rep.weather_effect_on_duration, rep.WEATHER_EFFECT_ON_DURATION_SQL),
 }
 
 

@@ -100,36 +100,79 @@ def member_share_by_weekday_hour(typed: DataFrame) -> DataFrame:
     )
 
 
-def duration_stats_by_season_member(typed: DataFrame) -> DataFrame:
-    """Count, mean, median, 90th percentile and maximum duration per season and rider type.
+def order_statistics(df: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
+    """Exact order statistics of ``value`` per group: the ceil(q*n)-th smallest value.
 
-    Percentiles are exact order statistics (the ceil(q*n)-th smallest value),
-    computed from the distribution of distinct durations per group: each
-    group is first reduced to (duration, count) pairs, so a huge group costs
-    only its number of distinct durations.
+    Each group is first reduced to (value, count) pairs, so a huge group
+    costs only its number of distinct values; the running counts then run
+    over those pairs.  Returns the keys, ``n``, ``mean``, ``max`` and one
+    column per entry of ``qs``.
     """
-    base = typed.where(F.col("duration_sec").isNotNull() & F.col("is_member").isNotNull())
-    keys = ["season", "is_member"]
-    hist = base.groupBy(*keys, "duration_sec").agg(F.count("*").alias("c"))
+    hist = df.groupBy(*keys, value).agg(F.count("*").alias("c"))
     g = Window.partitionBy(*keys)
     cum = hist.select(
         *keys,
-        "duration_sec",
+        value,
         "c",
-        F.sum("c").over(g.orderBy("duration_sec").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("c").over(g.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
         F.sum("c").over(g).alias("n"),
     )
 
     def order_stat(q: float):
-        target = F.ceil(F.col("n") * F.lit(q))
-        return F.min(F.when(F.col("cum") >= target, F.col("duration_sec")))
+        return F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * F.lit(q)), F.col(value)))
 
     return cum.groupBy(*keys).agg(
         F.first("n").alias("n"),
-        (F.sum(F.col("duration_sec").cast("double") * F.col("c")) / F.first("n")).alias("mean_sec"),
-        order_stat(0.5).cast("int").alias("median_sec"),
-        order_stat(0.9).cast("int").alias("p90_sec"),
-        F.max("duration_sec").cast("int").alias("max_sec"),
+        (F.sum(F.col(value).cast("double") * F.col("c")) / F.first("n")).alias("mean"),
+        F.max(value).alias("max"),
+        *[order_stat(q).alias(name) for name, q in qs.items()],
+    )
+
+
+def duration_stats_by_season_member(typed: DataFrame) -> DataFrame:
+    """Count, mean, median, 90th percentile and maximum duration per season and rider type.
+
+    Percentiles are exact order statistics (values that occur, never
+    interpolated); see :func:`order_statistics`.
+    """
+    base = typed.where(F.col("duration_sec").isNotNull() & F.col("is_member").isNotNull())
+    stats = order_statistics(base, ["season", "is_member"], "duration_sec", {"median": 0.5, "p90": 0.9})
+    return stats.select(
+        "season", "is_member", "n",
+        F.col("mean").alias("mean_sec"),
+        F.col("median").cast("int").alias("median_sec"),
+        F.col("p90").cast("int").alias("p90_sec"),
+        F.col("max").cast("int").alias("max_sec"),
+    )
+
+
+def weather_conditions(weather: "F.Column") -> "F.Column":
+    """Distinct trimmed parts of a comma-separated condition text; null, empty or NA is unknown."""
+    return F.array_distinct(
+        F.transform(
+            F.split(F.coalesce(weather, F.lit("")), ",", -1),
+            lambda p: F.when((F.trim(p) == "") | (F.trim(p) == "NA"), F.lit("unknown")).otherwise(F.trim(p)),
+        )
+    )
+
+
+def duration_by_weather(enriched: DataFrame, band_degrees: float = 5.0) -> DataFrame:
+    """Trip duration per temperature band and weather condition.
+
+    The band is ``floor(temperature / band_degrees) * band_degrees`` (null
+    when the temperature is unknown); a trip counts under each condition of
+    its reading.  Median durations are exact order statistics.
+    """
+    band = (F.floor(F.col("temperature") / F.lit(band_degrees)) * F.lit(band_degrees)).cast("double")
+    rows = enriched.where(F.col("duration_sec").isNotNull()).select(
+        band.alias("temperature_band"),
+        F.explode(weather_conditions(F.col("weather"))).alias("condition"),
+        "duration_sec",
+    )
+    stats = order_statistics(rows, ["temperature_band", "condition"], "duration_sec", {"median": 0.5})
+    return stats.select(
+        "temperature_band", "condition", F.col("n").alias("trips"),
+        F.col("mean").alias("mean_duration_sec"), F.col("median").cast("int").alias("median_duration_sec"),
     )
 
 
@@ -170,14 +213,8 @@ def ridership_by_weather_condition(enriched: DataFrame) -> DataFrame:
     The text is split at commas; parts are trimmed, a part repeated in one
     text counts once, and null, empty or ``NA`` becomes ``unknown``.
     """
-    parts = F.array_distinct(
-        F.transform(
-            F.split(F.coalesce(F.col("weather"), F.lit("")), ",", -1),
-            lambda p: F.when((F.trim(p) == "") | (F.trim(p) == "NA"), F.lit("unknown")).otherwise(F.trim(p)),
-        )
-    )
     return (
-        enriched.select(F.explode(parts).alias("condition"), "temperature", "is_member")
+        enriched.select(F.explode(weather_conditions(F.col("weather"))).alias("condition"), "temperature", "is_member")
         .groupBy("condition")
         .agg(
             F.count("*").alias("trips"),

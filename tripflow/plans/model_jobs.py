@@ -332,3 +332,14 @@ def zone_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("end_zone").cast("int").alias("end_zone"),
         F.col("prediction").cast("int").alias("predicted_zone"),
     ).agg(F.count("*").alias("trips"))
+
+
+def zone_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the zone tree on its test rows per weekday and hour of the start."""
+    fitted = fit_zone_classifier(TripData(spark, data_dir), "tree")
+    hit = (F.col("prediction").cast("int") == F.col("end_zone")).cast("int")
+    return fitted.predictions.groupBy("day_of_week", "hour").agg(
+        F.count("*").alias("trips"),
+        F.sum(hit).cast("bigint").alias("correct"),
+        (F.sum(hit) / F.count("*")).alias("accuracy"),
+    )

@@ -154,3 +154,23 @@ FROM enriched
 WHERE is_member IS NOT NULL AND start_latitude IS NOT NULL AND start_longitude IS NOT NULL
   AND end_latitude IS NOT NULL AND end_longitude IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def weather_effect_on_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip duration per 5-degree temperature band and weather condition."""
+    return reports.duration_by_weather(TripData(spark, data_dir).enriched.table())
+
+
+WEATHER_EFFECT_ON_DURATION_SQL = "WITH " + ENRICHED_SQL + """,
+c AS (
+  SELECT DISTINCT e.rowid_, e.duration_sec,
+         CAST(floor(e.temperature / 5.0) * 5.0 AS DOUBLE) AS temperature_band,
+         CASE WHEN trim(p.part) IN ('', 'NA') THEN 'unknown' ELSE trim(p.part) END AS condition
+  FROM (SELECT *, row_number() OVER () AS rowid_ FROM enriched WHERE duration_sec IS NOT NULL) e,
+       unnest(string_split(coalesce(e.weather, ''), ',')) AS p(part)
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY temperature_band, condition ORDER BY duration_sec) AS rn,
+             count(*) OVER (PARTITION BY temperature_band, condition) AS n FROM c)
+SELECT temperature_band, condition, max(n) AS trips, avg(duration_sec) AS mean_duration_sec,
+       CAST(max(duration_sec) FILTER (WHERE rn = ceil(n * 0.5)) AS INTEGER) AS median_duration_sec
+FROM r GROUP BY 1, 2"""
