@@ -89,3 +89,18 @@ def test_name_key_folds_unicode_form_space_and_case(spark):
     keys = [r.k for r in df.select(name_key(F.col("n")).alias("k")).collect()]
     assert keys[0] == keys[1] == keys[2] == "lespérine / vigne"
     assert keys[3] is None
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    from tripflow.functions.time import hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        # 02:30 on 11 March 2018 does not exist in that zone (clocks jump to 03:00).
+        df = spark.createDataFrame([(dt.datetime(2018, 3, 11, 2, 30),), (dt.datetime(2018, 6, 3, 8, 59, 59),)],
+                                   "ts timestamp_ntz")
+        got = [r.h for r in df.select(hour_start(F.col("ts")).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2018, 3, 11, 2, 0), dt.datetime(2018, 6, 3, 8, 0)]

@@ -60,6 +60,18 @@ def cyclical(value: Column, period: float) -> tuple[Column, Column]:
     return F.sin(angle) + F.lit(0.0), F.cos(angle) + F.lit(0.0)
 
 
+def hour_start(ts: Column) -> Column:
+    """A wall-clock time truncated to its hour, computed from its own fields.
+
+    Unlike ``date_trunc`` this never passes through the session time zone,
+    so an hour that does not exist in that zone (a daylight-saving gap) is
+    kept as written.
+    """
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", start, end)

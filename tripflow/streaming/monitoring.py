@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.functions.time import hour_start
 from tripflow.operators.ingest import typed_trips
 from tripflow.operators.joins import join_trip_endpoints
 from tripflow.streaming.sources import compact, current_values, write_batch
@@ -41,7 +42,7 @@ def station_departures_hourly(trip_lines: DataFrame, stations: DataFrame) -> Dat
     located = join_trip_endpoints(typed_trips(trip_lines), stations)
     return (
         located.where(F.col("start_ts").isNotNull())
-        .groupBy("season", "start_name", F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("window_start"))
+        .groupBy("season", "start_name", hour_start(F.col("start_ts")).alias("window_start"))
         .agg(F.count("*").alias("trips"))
     )
 
