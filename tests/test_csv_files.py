@@ -112,3 +112,55 @@ def test_line_numbers_across_many_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {**{("a/big.csv", i + 1): v for i, v in enumerate(lines)},
                    ("a/small.csv", 1): "only", ("a/small.csv", 2): "two"}
+
+
+def _csv_field(value) -> str:
+    if value is None:
+        return ""
+    text = repr(value) if isinstance(value, float) else str(value)
+    if any(ch in text for ch in ',"\n'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def test_export_round_trip_gives_the_same_enriched_trips(spark, small_dir):
+    """Write the small tables out as CSV exports, read them back, and ingest both ways."""
+    from tripflow.sources.tables import load_raw_tables
+
+    raw = load_raw_tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="export-")
+    headers = {r.file_path: r.header for r in raw.source_files.collect()}
+    trip_cols = ["start_date", "start_station_code", "end_date", "end_station_code", "duration_sec", "is_member"]
+    by_file = {}
+    for r in raw.trip_records.collect():
+        by_file.setdefault(r.source_file, []).append(r)
+    for name, rows in by_file.items():
+        order = (headers.get(name) or ",".join(trip_cols)).split(",")
+        lines = [",".join(order)]
+        for r in sorted(rows, key=lambda r: r.line_no):
+            fields = [_csv_field(r[c]) for c in order]
+            if r.n_fields == 5:
+                fields = fields[:5]
+            elif r.n_fields == 7:
+                fields = fields + ["extra"]
+            lines.append(",".join(fields))
+        write(f"{root}/{name}", lines)
+    stations = {}
+    for r in raw.station_listings.collect():
+        stations.setdefault(r.source_file, []).append(r)
+    for name, rows in stations.items():
+        write(f"{root}/{name}", ["code,name,latitude,longitude"]
+              + [",".join(_csv_field(r[c]) for c in ("code", "name", "latitude", "longitude")) for r in rows])
+    weather_cols = list(csv_files.WEATHER_COLUMNS)
+    weather = {}
+    for r in raw.weather_hourly.collect():
+        weather.setdefault(r.source_file, []).append(r)
+    for name, rows in weather.items():
+        write(f"{root}/{name}", [WEATHER_HEADER] + [",".join(_csv_field(r[c]) for c in weather_cols) for r in rows])
+
+    from_csv = enrich.ingest_enriched_trips(csv_files.read_data_folder(spark, root)).table().drop("trip_id")
+    from_tables = enrich.ingest_enriched_trips(raw).table().drop("trip_id")
+    from tripflow.testing import rows_of
+
+    assert from_csv.count() > 0
+    assert rows_of(from_csv) == rows_of(from_tables)
