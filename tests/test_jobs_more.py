@@ -96,3 +96,25 @@ def test_order_trips_matches_sort(spark, small_dir):
     trips = TripData(spark, small_dir).enriched.table().select("trip_id", "start_ts").collect()
     want = sorted(trips, key=lambda r: (r.start_ts is not None, r.start_ts or 0, r.trip_id))
     assert ordered == {r.trip_id: i + 1 for i, r in enumerate(want)}
+
+
+def test_forest_settings_search(spark, small_dir):
+    rows = model_jobs.hyperparameter_search_forest(spark, small_dir).collect()
+    assert len(rows) == 4 and sum(r.best for r in rows) == 1
+    best = [r for r in rows if r.best][0]
+    assert best.validation_accuracy == max(r.validation_accuracy for r in rows)
+    assert all(0.0 <= v <= 1.0 for r in rows for v in (r.validation_accuracy, r.test_accuracy, r.test_weighted_f1))
+
+
+def test_classifier_and_regressor_variants(spark, small_dir):
+    cls = model_jobs.classifier_variants(spark, small_dir).collect()
+    assert sorted({(r.version, r.model) for r in cls}) == sorted(
+        (v, m) for v in ("stations", "zones", "zones_temperature", "zones_balanced") for m in ("tree", "forest"))
+    assert len(cls) == 32 and all(0.0 <= r.value <= 1.0 for r in cls)
+    by_key = {(r.version, r.model, r.metric): r.value for r in cls}
+    assert all(math.isclose(by_key[(v, m, "weighted_recall")], by_key[(v, m, "accuracy")], rel_tol=1e-12)
+               for v, m, _ in by_key)
+    reg = model_jobs.regressor_variants(spark, small_dir).collect()
+    assert len(reg) == 8 and all(r.rmse >= 0 for r in reg)
+    assert {(r.version, r.model, r.target) for r in reg} == {
+        (v, m, t) for v in ("base", "temperature") for m in ("tree", "forest") for t in ("end_latitude", "end_longitude")}
