@@ -48,6 +48,7 @@ CASES = {
     "station_code_reassignments": (st.station_code_reassignments, st.CODE_REASSIGNMENTS_SQL),
     "index_categorical_features": (mj.index_categorical_features, mj.INDEX_CATEGORICAL_SQL),
     "weather_effect_on_duration": (rep.weather_effect_on_duration, rep.WEATHER_EFFECT_ON_DURATION_SQL),
+    "station_idle_time_daily": (rep.station_idle_time_daily, rep.STATION_IDLE_TIME_SQL),
 }
 
 

@@ -174,3 +174,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY temperature_band, condition ORDE
 SELECT temperature_band, condition, max(n) AS trips, avg(duration_sec) AS mean_duration_sec,
        CAST(max(duration_sec) FILTER (WHERE rn = ceil(n * 0.5)) AS INTEGER) AS median_duration_sec
 FROM r GROUP BY 1, 2"""
+
+
+def station_idle_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures and the longest gap between departures per station: idle stations."""
+    return reports.station_idle_time_daily(TripData(spark, data_dir).located)
+
+
+STATION_IDLE_TIME_SQL = "WITH " + LOCATED_SQL + """,
+d AS (SELECT season, start_name, CAST(start_ts AS DATE) AS date, start_ts,
+             date_diff('second', lag(start_ts) OVER (PARTITION BY season, start_name, CAST(start_ts AS DATE)
+                                                     ORDER BY start_ts), start_ts) AS gap_sec
+      FROM located WHERE start_ts IS NOT NULL)
+SELECT season, start_name, date, count(*) AS departures, min(start_ts) AS first_departure,
+       max(start_ts) AS last_departure, max(gap_sec) / 60.0 AS longest_gap_min
+FROM d GROUP BY 1, 2, 3"""
