@@ -88,8 +88,10 @@ def fit_zones(points: DataFrame, k: int, seed: int, max_iter: int = 300) -> Data
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster"
     ).fit(data)
+    # The transform is deterministic and cheap to recompute; polishing only
+    # materialises the assignment when a point actually moves.
     assigned = model.transform(data).select(*_POINT_COLS, F.col("cluster").cast("int"))
-    return lloyd_polish(cut_lineage(assigned))
+    return lloyd_polish(assigned)
 
 
 def renumber_zones(assigned: DataFrame) -> DataFrame:
