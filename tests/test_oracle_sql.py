@@ -49,6 +49,7 @@ CASES = {
     "index_categorical_features": (mj.index_categorical_features, mj.INDEX_CATEGORICAL_SQL),
     "weather_effect_on_duration": (rep.weather_effect_on_duration, rep.WEATHER_EFFECT_ON_DURATION_SQL),
     "station_idle_time_daily": (rep.station_idle_time_daily, rep.STATION_IDLE_TIME_SQL),
+    "station_network_changes": (st.station_network_changes, st.STATION_NETWORK_CHANGES_SQL),
 }
 
 

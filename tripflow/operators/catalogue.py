@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import haversine_m
 from tripflow.functions.text import name_key
+from tripflow.session import bounded_broadcast
 
 
 def station_catalogue(stations: DataFrame) -> DataFrame:
@@ -79,3 +80,49 @@ def station_code_reassignments(stations: DataFrame) -> DataFrame:
         .select("code", F.size("names").cast("int").alias("n_names"), "seasons", "names")
     )
 
+
+
+def station_network_changes(stations: DataFrame, located: DataFrame) -> DataFrame:
+    """Per season: stations listed, added and removed since the previous season.
+
+    A station is a name with a non-null code in the season's list (names
+    compare exactly).  ``added``/``removed`` compare with season - 1 and are
+    null for the first season present.  ``departures_from_added`` counts the
+    season's located trips that start at an added station.  All steps run on
+    distinct (season, name) pairs except one aggregation of the trips.
+    """
+    listed = stations.where(F.col("code").isNotNull() & F.col("name").isNotNull()).select(
+        "season", "name"
+    ).distinct()
+    nxt = listed.select((F.col("season") + 1).alias("season"), "name", F.lit(True).alias("before"))
+    prev = listed.select((F.col("season") - 1).alias("season"), "name", F.lit(True).alias("after"))
+    first = listed.agg(F.min("season")).first()[0]
+    marked = listed.join(nxt, ["season", "name"], "left")
+    new = marked.where(F.col("before").isNull()).select("season", "name")
+    per_season = marked.groupBy("season").agg(
+        F.count("*").alias("stations_listed"),
+        F.count_if(F.col("before").isNull()).alias("added"),
+    )
+    gone = (
+        listed.join(prev, ["season", "name"], "left")
+        .where(F.col("after").isNull())
+        .select((F.col("season") + 1).alias("season"))
+        .groupBy("season").agg(F.count("*").alias("removed"))
+    )
+    departures = (
+        located.select("season", F.col("start_name").alias("name"))
+        .join(bounded_broadcast(new), ["season", "name"])
+        .groupBy("season").agg(F.count("*").alias("departures_from_added"))
+    )
+    is_first = F.col("season") == F.lit(first)
+    return (
+        per_season.join(gone, "season", "left")
+        .join(departures, "season", "left")
+        .select(
+            "season",
+            "stations_listed",
+            F.when(~is_first, F.col("added")).alias("added"),
+            F.when(~is_first, F.coalesce("removed", F.lit(0))).cast("bigint").alias("removed"),
+            F.when(~is_first, F.coalesce("departures_from_added", F.lit(0))).cast("bigint").alias("departures_from_added"),
+        )
+    )

@@ -121,3 +121,27 @@ ev AS (
 SELECT season, name, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
        CAST(sum(arr) - sum(dep) AS BIGINT) AS net_inflow
 FROM ev GROUP BY season, name"""
+
+
+def station_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations added and removed per season and the trips that start at the new ones."""
+    data = TripData(spark, data_dir)
+    return catalogue.station_network_changes(data.stations, data.located)
+
+
+STATION_NETWORK_CHANGES_SQL = "WITH " + LOCATED_SQL + """,
+l AS (SELECT DISTINCT season, name FROM typed_stations WHERE code IS NOT NULL AND name IS NOT NULL),
+f AS (SELECT min(season) AS first FROM l),
+a AS (SELECT c.season, c.name FROM l c
+      WHERE NOT EXISTS (SELECT 1 FROM l p WHERE p.season = c.season - 1 AND p.name = c.name)),
+r AS (SELECT p.season + 1 AS season, count(*) AS removed FROM l p
+      WHERE NOT EXISTS (SELECT 1 FROM l c WHERE c.season = p.season + 1 AND c.name = p.name) GROUP BY 1),
+s AS (SELECT season, count(*) AS stations_listed FROM l GROUP BY 1),
+ad AS (SELECT season, count(*) AS added FROM a GROUP BY 1),
+d AS (SELECT t.season, count(*) AS departures_from_added FROM located t
+      JOIN a ON a.season = t.season AND a.name = t.start_name GROUP BY 1)
+SELECT s.season, s.stations_listed,
+       CASE WHEN s.season <> f.first THEN coalesce(ad.added, 0) END AS added,
+       CASE WHEN s.season <> f.first THEN coalesce(r.removed, 0) END AS removed,
+       CASE WHEN s.season <> f.first THEN coalesce(d.departures_from_added, 0) END AS departures_from_added
+FROM s CROSS JOIN f LEFT JOIN ad USING (season) LEFT JOIN r USING (season) LEFT JOIN d USING (season)"""
