@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.repeats import KEY, covered, keyed_texts, scan_runs, span_arrays, with_repeated_anchor, with_spans
-from tripflow.llm.storage import read_table, stored
+from tripflow.llm.repeats import KEY, covered, keyed_texts, merged, scan_runs, span_arrays, with_repeated_anchor, with_spans
+from tripflow.llm.storage import join_side, read_table, stored
 from tripflow.llm.textscan import Runs, SpanHashes, TextSlice, anchored_runs, text_slices, words_of
 
 PASSAGE_WORDS = 50
@@ -50,20 +50,20 @@ def _full_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
-    """Spans (id, version, start, words) that an earlier document holds as well."""
+    """Spans (id, version, start, length) that an earlier document holds as well."""
     runs = stored(scan_runs(texts, lambda part: _word_runs(part, window)), "word-runs")
     runs = with_repeated_anchor(runs)
     # Equal runs collapse to one form; every later document loses the whole run.
     forms = stored(runs.groupBy("anchor", "digest").agg(F.min("id").alias("first_id")), "word-run-forms")
-    anchors = forms.groupBy("anchor").agg(F.count("*").alias("forms"))
-    placed = stored(runs.join(forms, ["anchor", "digest"]).join(anchors, "anchor").drop("digest"), "placed-word-runs")
-    copies = placed.where("id > first_id").select(*KEY, "start", (F.col("count") + window - 1).alias("words"))
+    anchors = stored(forms.groupBy("anchor").agg(F.count("*").alias("forms")), "word-anchors")
+    placed = stored(runs.join(forms, ["anchor", "digest"]).join(join_side(anchors), "anchor").drop("digest"), "placed-word-runs")
+    copies = placed.where("id > first_id").select(*KEY, "start", (F.col("count") + window - 1).alias("length"))
     # Runs that agree in their anchor alone are extended and compared window by window.
-    partly = placed.where("id = first_id and forms > 1").select(*KEY, "start", "count")
-    windows = stored(_full_windows(with_spans(texts, partly, "inner"), window), "passage-windows")
+    partly = placed.where("id = first_id and forms > 1").select(*KEY, "start", F.col("count").alias("length"))
+    windows = stored(_full_windows(with_spans(texts, merged(partly), "inner"), window), "passage-windows")
     earliest = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    later = windows.join(earliest, "window").where("id > first_id").select(*KEY, "start", F.lit(window).alias("words"))
-    return copies.unionByName(later)
+    later = windows.join(earliest, "window").where("id > first_id").select(*KEY, "start", F.lit(window).alias("length"))
+    return merged(copies.unionByName(later))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFrame:

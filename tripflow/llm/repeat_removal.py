@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.repeats import KEY, covered, keyed_texts, scan_runs, span_arrays, with_repeated_anchor, with_spans
-from tripflow.llm.storage import read_table, stored
+from tripflow.llm.repeats import KEY, covered, keyed_texts, merged, scan_runs, span_arrays, with_repeated_anchor, with_spans
+from tripflow.llm.storage import join_side, read_table, stored
 from tripflow.llm.suffix_tree import maximal_repeats
 from tripflow.llm.textscan import SpanHashes, TextSlice, anchored_runs
 
@@ -91,14 +91,13 @@ def repeat_occurrences(texts: DataFrame, window: int) -> DataFrame:
     copied = forms.where("copies > 1").select("anchor", "digest")
     whole = runs.join(copied, ["anchor", "digest"]).select(*KEY, "start", F.col("digest").alias("repeat"), (F.col("count") + window - 1).alias("length"))
 
-    anchors = forms.groupBy("anchor").agg(F.count("*").alias("forms")).where("forms > 1")
-    differing = forms.join(anchors, "anchor").select("first.*", "anchor", "forms")
-    crowded = anchors.where(F.col("forms") > FORMS_PER_ANCHOR).withColumnRenamed("forms", "crowd")
-    pieces = stored(_forms_with_bytes(with_spans(texts, differing.drop("forms"), "inner"), window), "differing-runs")
+    anchors = stored(forms.groupBy("anchor").agg(F.count("*").alias("forms")).where("forms > 1"), "differing-anchors")
+    differing = forms.join(join_side(anchors), "anchor").select("first.*", "anchor")
+    crowded = anchors.where(F.col("forms") > FORMS_PER_ANCHOR).select("anchor")
+    pieces = stored(_forms_with_bytes(with_spans(texts, differing, "inner"), window), "differing-runs")
     arrays = max(1, pieces.count() // FORMS_PER_ARRAY)
-    crowded = stored(crowded, "crowded-anchors")
-    few = _repeats_by_suffix_array(pieces.join(crowded, "anchor", "left_anti"), arrays, window)
-    many = _repeats_by_counting(pieces.join(crowded, "anchor", "left_semi").select(*KEY, "start", "piece"), window)
+    few = _repeats_by_suffix_array(pieces.join(join_side(crowded), "anchor", "left_anti"), arrays, window)
+    many = _repeats_by_counting(pieces.join(join_side(crowded), "anchor", "left_semi").select(*KEY, "start", "piece"), window)
     return whole.unionByName(few).unionByName(many)
 
 
@@ -129,7 +128,7 @@ def remove_repeats(documents: DataFrame, window: int = REPEAT_BYTES) -> DataFram
             columns = [pa.array(c, pa.int64()) for c in (sizes, removed, runs)] + [pa.array(digests, pa.string()), pa.array(rest, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    found = repeat_occurrences(texts, window).select(*KEY, "start", "length")
+    found = merged(repeat_occurrences(texts, window).select(*KEY, "start", "length"))
     return with_spans(texts, found, "left").select("doc_id", "text", "spans").mapInArrow(cut, RESULT_SCHEMA)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.storage import join_side, stored
@@ -54,14 +54,24 @@ def with_repeated_anchor(runs: DataFrame) -> DataFrame:
     return stored(runs.join(join_side(stored(anchors, "repeated-anchors")), "anchor"), "repeated-runs")
 
 
-def per_text(spans: DataFrame, *columns: str) -> DataFrame:
-    """Gather the spans of each text; there are at most as many as it has positions."""
-    return spans.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("spans"))
+def merged(spans: DataFrame) -> DataFrame:
+    """Join overlapping and touching spans (start, length) of each text."""
+    end = F.col("start") + F.col("length")
+    in_text = Window.partitionBy(*KEY).orderBy("start", "length")
+    earlier = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (earlier.isNull() | (F.col("start") > earlier)).cast("int")
+    numbered = spans.withColumn("opens", opens).withColumn("part", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy(*KEY, "part").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+    return joined.select(*KEY, "start", (F.col("end") - F.col("start")).alias("length"))
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Texts beside their gathered spans, without moving the texts if the spans are few."""
-    gathered = stored(per_text(spans, *[c for c in spans.columns if c not in KEY]), "spans")
+    """Texts beside an array of their spans; a text has at most as many as positions.
+
+    The texts stay where they are if the spans are few.
+    """
+    fields = F.struct(*[c for c in spans.columns if c not in KEY])
+    gathered = stored(spans.groupBy(*KEY).agg(F.collect_list(fields).alias("spans")), "spans")
     return texts.join(join_side(gathered, F.size("spans")), KEY, how)
 
 
