@@ -19,6 +19,9 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII punctuation separates words too where texts are compared loosely.
+LOOSE = _SPACE.copy()
+LOOSE[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 #: Low bits that hold a position while a sliding minimum is taken.
@@ -96,11 +99,11 @@ class Words:
         return SpanHashes(part.byte_values()).of(self.start, self.end)
 
 
-def words_of(part: TextSlice) -> Words:
-    """Words are runs of bytes other than the ASCII white space characters."""
+def words_of(part: TextSlice, separators: np.ndarray = _SPACE) -> Words:
+    """Words are runs of bytes other than separators, by default the ASCII white space characters."""
     edge = np.zeros(len(part.data) + 1, dtype=bool)
     edge[part.bounds] = True
-    space = _SPACE[part.data]
+    space = separators[part.data]
     after_gap = edge[:-1].copy()
     after_gap[1:] |= space[:-1]
     before_gap = edge[1:].copy()
