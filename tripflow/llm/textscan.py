@@ -74,14 +74,14 @@ class TextSlice:
         return _BYTE_VALUES[self.data]
 
 
-def text_slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
+def text_slices(texts: pa.Array, lower: bool = False, most: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a text column into slices of whole rows; a null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
         part = data[offsets[row] : offsets[end]]
         yield TextSlice(row, _LOWER[part] if lower else part, offsets[row : end + 1] - offsets[row])
         row = end
