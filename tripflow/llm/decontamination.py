@@ -67,23 +67,29 @@ class ItemIndex:
     def holds(self, shingles: np.ndarray) -> np.ndarray:
         """Which shingles occur in any item."""
         out = self.seen[shingles >> np.uint64(44)]
-        out[out] = np.isin(shingles[out], self.shingles)
+        maybe = shingles[out]
+        out[out] = self.shingles[np.minimum(np.searchsorted(self.shingles, maybe), len(self.shingles) - 1)] == maybe
         return out
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Best window (item, start, words, similarity) for every item that a text holds."""
         best: dict[int, tuple[int, int, float]] = {}
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for length, (ids, counts, prints, tables) in self.by_length.items():
             window = min(length, len(words))
-            shingles = _shingles(words) if length >= SHINGLE_WORDS else SpanHashes(words).all_of(window)
-            width = window - min(SHINGLE_WORDS, window) + 1
-            shared = np.concatenate(([0], np.cumsum(self.holds(shingles))))
+            size = min(SHINGLE_WORDS, window)
+            if size not in known:
+                shingles = SpanHashes(words).all_of(size)
+                known[size] = shingles, np.concatenate(([0], np.cumsum(self.holds(shingles))))
+            shingles, shared = known[size]
+            width = window - size + 1
             # Similar texts share most shingles, so windows with fewer known ones can't match.
             start = np.flatnonzero(shared[width:] - shared[:-width] >= SIMILARITY * (length - min(SHINGLE_WORDS, length) + 1) - 1e-9)
             if not len(start):
                 continue
-            votes = np.concatenate((np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)))
-            own = _fingerprints(votes[start + width] - votes[start])
+            low, high = start[0], start[-1] + width
+            votes = np.concatenate((np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles[low:high]), axis=0, dtype=np.int32)))
+            own = _fingerprints(votes[start + width - low] - votes[start - low])
             blocks = own.view(np.uint8).reshape(-1, _BLOCKS)
             near = np.logical_or.reduce([tables[b][blocks[:, b]] for b in range(_BLOCKS)])
             for w, item in np.argwhere(near & (np.bitwise_count(own[:, None] ^ prints[None, :]) <= RADIUS)).tolist():
