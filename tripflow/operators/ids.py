@@ -5,25 +5,25 @@ loaded twice, and the joins of the enrichment can turn one line into several
 rows (a code listed twice in a season, an hour with two weather readings), so
 the id also carries a small *variant* number that tells such rows apart:
 
-    trip_id = file_no << 43 | line_no << 7 | variant
+    trip_id = file_no << 47 | line_no << 20 | variant
 
-``file_no`` numbers the trip files in path order (up to 2**20 files),
-``line_no`` is the line number within the file (below 2**36) and ``variant``
-is below 128.  Ids depend only on row content, never on partitioning or row
+``file_no`` numbers the trip files (up to 2**16 files), ``line_no`` is the line
+number within the file (below 2**27) and ``variant`` is below 2**20.  Ids depend only on row content, never on partitioning or row
 order, and computing them needs no global sort.  A row outside these ranges
 fails the job instead of receiving a clashing id.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.session import bounded_broadcast
 
-FILE_BITS = 20
-LINE_BITS = 36
-VARIANT_BITS = 7
+FILE_BITS = 16
+LINE_BITS = 27
+VARIANT_BITS = 20
 
 
 def pack_trip_id(file_no: Column, line_no: Column, variant: Column) -> Column:
@@ -55,6 +55,28 @@ def number_files(paths: DataFrame, path_col: str = "source_file") -> DataFrame:
     )
 
 
+def register_files(paths: DataFrame, registry: str) -> DataFrame:
+    """File numbers that never change, kept in an append-only table at ``registry``.
+
+    Paths that the registry lacks get the next free numbers, in path order.  A
+    table that stores trip ids over several runs needs this, since positions in
+    a listing shift when a late file joins it.  One writer at a time.
+    """
+    spark, schema = paths.sparkSession, "source_file string, file_no int"
+    # At most 2**FILE_BITS rows.  They are held as values, because a cached plan
+    # over the registry's path would keep showing the table as it was.
+    try:
+        known = {r.source_file: r.file_no for r in spark.read.schema(schema).parquet(registry).collect()}
+    except AnalysisException:
+        known = {}
+    first = max(known.values(), default=-1) + 1
+    missing = sorted(r[0] for r in paths.select("source_file").distinct().collect() if r[0] not in known)
+    new = {path: first + k for k, path in enumerate(missing)}
+    if new:
+        spark.createDataFrame(list(new.items()), schema).coalesce(1).write.mode("append").parquet(registry)
+    return spark.createDataFrame(list((known | new).items()), schema)
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """Collapse identical rows into one row with a ``copies`` count.
 

@@ -6,7 +6,7 @@ filters on ``n_fields`` reach the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.files import season_of
@@ -58,6 +58,12 @@ def parse_trip_times(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _decimal_degrees(name: str) -> Column:
+    """A plain decimal number as a double; text such as ``NaN`` or ``45.9d`` is null."""
+    plain = F.col(name).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, F.col(name).try_cast("double"))
+
+
 def typed_stations(station_listings: DataFrame) -> DataFrame:
     """Station lines with their season and coordinates as doubles.
 
@@ -68,8 +74,8 @@ def typed_stations(station_listings: DataFrame) -> DataFrame:
         season_of(F.col("source_file")).alias("season"),
         "code",
         "name",
-        F.col("latitude").try_cast("double").alias("latitude"),
-        F.col("longitude").try_cast("double").alias("longitude"),
+        _decimal_degrees("latitude").alias("latitude"),
+        _decimal_degrees("longitude").alias("longitude"),
     )
 
 

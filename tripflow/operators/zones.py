@@ -62,15 +62,27 @@ def _means(assigned: DataFrame) -> list[tuple[float, float]]:
     return [(r.a, r.b) for r in rows]
 
 
-def lloyd_polish(assigned: DataFrame, max_steps: int = 50) -> DataFrame:
-    """Reassign points to the nearest zone mean until no point moves.
+def _with_all_zones(centres: list[tuple[float, float]], points: DataFrame, k: int) -> list[tuple[float, float]]:
+    """Add the point farthest from all centres until there are k, or no other position is left."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    while len(centres) < k:
+        away = F.least(*[F.pow(lat - a, 2) + F.pow(lon - b, 2) for a, b in centres], F.lit(float("inf")))
+        far = points.select(away.alias("away"), "latitude", "longitude").orderBy(F.desc("away"), "latitude", "longitude").first()
+        if far is None or far.away == 0:
+            break
+        centres = [*centres, (far.latitude, far.longitude)]
+    return centres
+
+
+def lloyd_polish(assigned: DataFrame, k: int) -> DataFrame:
+    """Reassign points to the nearest zone mean until no point moves and no zone is empty.
 
-    Only the k zone means travel to the driver; each step is one pass over
-    the catalogue.
+    Every step lowers the spread, so the steps come to an end.  Only the k zone
+    means travel to the driver; each step is one pass over the catalogue.
     """
     current = assigned
-    for _ in range(max_steps):
-        centres = _means(current)
+    while True:
+        centres = _with_all_zones(_means(current), current, k)
         moved = current.withColumn("cluster_new", _nearest(centres))
         changed = moved.where(F.col("cluster_new") != F.col("cluster")).limit(1).count()
         if changed == 0:
@@ -78,7 +90,6 @@ def lloyd_polish(assigned: DataFrame, max_steps: int = 50) -> DataFrame:
         current = cut_lineage(
             moved.drop("cluster").withColumnRenamed("cluster_new", "cluster")
         )
-    return current
 
 
 def fit_zones(points: DataFrame, k: int, seed: int, max_iter: int = 300) -> DataFrame:
@@ -91,7 +102,7 @@ def fit_zones(points: DataFrame, k: int, seed: int, max_iter: int = 300) -> Data
     # The transform is deterministic and cheap to recompute; polishing only
     # materialises the assignment when a point actually moves.
     assigned = model.transform(data).select(*_POINT_COLS, F.col("cluster").cast("int"))
-    return lloyd_polish(assigned)
+    return lloyd_polish(assigned, k)
 
 
 def renumber_zones(assigned: DataFrame) -> DataFrame:

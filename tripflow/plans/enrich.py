@@ -85,6 +85,7 @@ class Dimensions:
     """The small sides of the enrichment, each stored once and counted.
 
     ``trip_files`` numbers the trip files (``source_file``, ``file_no``);
+    ``all_stations`` holds every typed station row, those without a code too.
     ``stations`` and ``weather`` carry ``alt``/``n_alt`` numbers for rows
     that share a join key, so every joined row gets its own id.
     """
@@ -93,6 +94,7 @@ class Dimensions:
     trip_files: SmallTable
     stations: SmallTable
     weather: SmallTable | None
+    all_stations: DataFrame
 
 
 def prepare_dimensions(raw: RawTables, with_weather: bool = True) -> Dimensions:
@@ -112,7 +114,7 @@ def prepare_dimensions(raw: RawTables, with_weather: bool = True) -> Dimensions:
             with_alternatives(readings, ["year", "month", "day_of_month", "hour"], ["temperature", "weather"])
             .withColumnsRenamed({"alt": "w_alt", "n_alt": "w_n_alt"})
         )
-    return Dimensions(listing, trip_files, numbered, weather)
+    return Dimensions(listing, trip_files, numbered, weather, stations)
 
 
 def season_stations(raw: RawTables) -> DataFrame:
@@ -242,7 +244,7 @@ def ingest_enriched_trips(
     require_valid_headers(raw.source_files)
     dims = prepare_dimensions(raw, with_weather)
     trips = enrich_trip_records(raw.trip_records, dims, weather_how=weather_how, hour_period=hour_period)
-    catalogue = station_catalogue(dims.stations.df.select("season", "code", "name", "latitude", "longitude"))
+    catalogue = station_catalogue(dims.all_stations)
     if output_dir is None:
         return Enriched(trips, catalogue)
     spark = trips.sparkSession

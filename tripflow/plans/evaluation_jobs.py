@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import metrics, spatial
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import ENRICHED_SQL
-from tripflow.session import new_output_dir
+from tripflow.session import cut_lineage, new_output_dir
 
 
 def _named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,6 @@ SELECT cell_lat, cell_lon, CAST(sum(a) AS BIGINT) AS actual, CAST(sum(p) AS BIGI
 
 def prediction_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """GeoJSON points of actual and stand-in predicted destinations of the first 500 trips; written as text."""
-    layer = spatial.prediction_map_layer(_stand_in_pairs(spark, data_dir))
+    layer = cut_lineage(spatial.prediction_map_layer(_stand_in_pairs(spark, data_dir)))
     spatial.write_features(layer, new_output_dir(spark, "prediction_map"))
     return layer

@@ -4,8 +4,12 @@ A corrected or late trip file replaces that file's earlier rows and nothing
 else.  The table keeps every load as a *version* folder and a small commit
 log (one row per file and load) says which version of each file is current:
 
-    <table>/data/version=<id>/file_no=<n>/part-*.parquet
-    <table>/commits/commit=<time>/part-*.parquet   (source_file, file_no, version)
+    <table>/data/version=<id>/part-*.parquet
+    <table>/commits/commit=<time>/part-*.parquet   (source_file, version)
+    <table>/files/part-*.parquet                   (source_file, file_no)
+
+Versions belong to file paths, and file numbers come from the table's own
+registry, so a late file never takes the place of another one.
 
 A refresh writes its version folder first and commits last, so a stopped
 run leaves the table as it was, and a finished one as it should be; a rerun
@@ -19,11 +23,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.ids import register_files
 from tripflow.plans import enrich
+from tripflow.session import small_table
 from tripflow.sources.tables import RawTables
 
 REFRESH_COLUMNS = [
@@ -38,18 +45,24 @@ def _enriched_rows(trip_lines: DataFrame, dims: enrich.Dimensions) -> DataFrame:
 
 def _commit(spark: SparkSession, table_dir: str, version: str, files: DataFrame) -> None:
     stamp = f"{time.time_ns():020d}"
-    entries = files.select("source_file", "file_no", F.lit(version).alias("version"), F.lit(stamp).alias("stamp"))
+    entries = files.select("source_file", F.lit(version).alias("version"), F.lit(stamp).alias("stamp"))
     entries.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/commits/commit={stamp}")
 
 
+def _with_registry(dims: enrich.Dimensions, table_dir: str) -> enrich.Dimensions:
+    """The same dimensions with the file numbers that this table keeps."""
+    listed = dims.trip_files.df.select("source_file")
+    numbered = register_files(listed, f"{table_dir}/files").join(listed, "source_file", "left_semi")
+    return replace(dims, trip_files=small_table(numbered))
+
+
 def load_all_files(raw: RawTables, table_dir: str) -> None:
     """First load: enrich every trip file in one job and commit them all."""
     spark = raw.trip_records.sparkSession
     enrich.require_valid_headers(raw.source_files)
-    dims = enrich.prepare_dimensions(raw)
+    dims = _with_registry(enrich.prepare_dimensions(raw), table_dir)
     version = uuid.uuid4().hex
-    rows = _enriched_rows(raw.trip_records, dims)
-    rows.write.mode("overwrite").partitionBy("file_no").parquet(f"{table_dir}/data/version={version}")
+    _enriched_rows(raw.trip_records, dims).write.parquet(f"{table_dir}/data/version={version}")
     _commit(spark, table_dir, version, dims.trip_files.df)
 
 
@@ -64,23 +77,21 @@ def refresh_file(raw: RawTables, table_dir: str, source_file: str,
     if dims is None:
         enrich.require_valid_headers(raw.source_files)
         dims = enrich.prepare_dimensions(raw)
+    dims = _with_registry(dims, table_dir)
     files = dims.trip_files.df.where(F.col("source_file") == source_file)
-    found = files.collect()
-    if not found:
+    if files.isEmpty():
         raise ValueError(f"not a trip file of a season folder: {source_file}")
-    file_no = found[0].file_no
     version = uuid.uuid4().hex
     lines = raw.trip_records.where(F.col("source_file") == source_file)
-    rows = _enriched_rows(lines, dims).drop("file_no")
-    rows.write.mode("overwrite").parquet(f"{table_dir}/data/version={version}/file_no={file_no}")
+    _enriched_rows(lines, dims).write.parquet(f"{table_dir}/data/version={version}")
     _commit(spark, table_dir, version, files)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The enriched rows of the current version of every committed file."""
     commits = spark.read.parquet(f"{table_dir}/commits")
-    latest = commits.groupBy("file_no").agg(F.max_by("version", "stamp").alias("version"))
-    # One row per trip file: the path list is bounded by the number of files.
-    paths = [f"{table_dir}/data/version={r.version}/file_no={r.file_no}" for r in latest.collect()]
-    data = spark.read.option("basePath", f"{table_dir}/data").parquet(*paths)
-    return data.select(*REFRESH_COLUMNS)
+    # One row per trip file, so the list of versions is bounded by the number of files.
+    latest = commits.groupBy("source_file").agg(F.max_by("version", "stamp").alias("version")).collect()
+    data = spark.read.option("basePath", f"{table_dir}/data").parquet(*sorted({f"{table_dir}/data/version={r.version}" for r in latest}))
+    current = spark.createDataFrame(latest, "source_file string, version string")
+    return data.join(F.broadcast(current), ["source_file", "version"], "left_semi").select(*REFRESH_COLUMNS)

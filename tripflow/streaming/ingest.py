@@ -11,16 +11,18 @@ first attempt saw.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.operators.ids import count_copies
+from tripflow.operators.ids import count_copies, register_files
 from tripflow.operators.ingest import parse_trip_times, scan_trips
 from tripflow.plans import enrich
-from tripflow.session import cut_lineage
-from tripflow.sources.listing import require_valid_headers
+from tripflow.session import cut_lineage, small_table
+from tripflow.sources.listing import KIND_TRIPS, require_valid_headers, scan_seasons
 from tripflow.sources.tables import RawTables
 from tripflow.streaming.sources import read_batches, write_batch
 
@@ -31,6 +33,7 @@ class StreamEnricher:
     def __init__(self, raw: RawTables, state_dir: str):
         self.spark: SparkSession = raw.trip_records.sparkSession
         self.ledger = f"{state_dir}/copy_ledger"
+        self.files = f"{state_dir}/trip_files"
         require_valid_headers(raw.source_files)
         # Static sides are small; they are stored and counted once for all batches.
         self.dims = enrich.prepare_dimensions(raw)
@@ -44,9 +47,23 @@ class StreamEnricher:
         earlier = ledger.where((F.col("batch_id") < batch_id) & F.col("file_no").isin(file_nos))
         return earlier.groupBy("source_file", "line_no").agg(F.sum("copies").alias("copy_base"))
 
+    def _register(self, lines: DataFrame) -> enrich.Dimensions:
+        """Number the batch's trip files, also those that no listing has named yet."""
+        paths = lines.select("source_file").distinct()
+        entries = paths.select(
+            F.col("source_file").alias("file_path"),
+            F.regexp_extract("source_file", "^([^/]*)/", 1).alias("folder"),
+            F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
+        )
+        trips = scan_seasons(entries).where(F.col("kind") == KIND_TRIPS).select(F.col("file_path").alias("source_file"))
+        listed = self.dims.trip_files.df.select("source_file")
+        numbered = register_files(listed.unionByName(trips), self.files)
+        return replace(self.dims, trip_files=small_table(numbered))
+
     def enrich_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         lines = parse_trip_times(count_copies(scan_trips(batch)))
-        lines = lines.join(self.dims.trip_files.side(), "source_file")
+        dims = self._register(lines)
+        lines = lines.join(dims.trip_files.side(), "source_file")
         prior = self._prior_copies(lines, batch_id)
         if prior is not None:
             lines = lines.join(prior, ["source_file", "line_no"], "left").withColumn(
@@ -56,7 +73,7 @@ class StreamEnricher:
         lines.select("file_no", "source_file", "line_no", "copies").write.mode("overwrite").partitionBy(
             "file_no"
         ).parquet(f"{self.ledger}/batch_id={batch_id}")
-        return enrich.enrich_counted_lines(lines.drop("file_no"), self.dims)
+        return enrich.enrich_counted_lines(lines.drop("file_no"), dims)
 
 
 def start_ingest_stream(raw: RawTables, trip_lines: DataFrame, output_dir: str,
