@@ -28,7 +28,9 @@ BIGRAM_WEIGHT = 0.1
 #: Words whose exact counts one pass over the texts broadcasts; more take more passes.
 WORDS_PER_PASS = 10_000_000
 #: Text from which one task merges n-gram counts.
-BYTES_PER_BUCKET = 32 << 20
+BYTES_PER_BUCKET = 16 << 20
+#: Tokens that a task counts at once before it passes their sums on.
+TOKENS_PER_COUNT = 2_000_000
 _SCORING_BYTES = 1 << 20
 _END = np.uint64(0x9D39247E33776D41)  # the hash that stands for the end of a text
 #: Counts that levels stand for: exact up to 5, then in steps of a quarter.
@@ -45,6 +47,20 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield part.first_row, tokens, words.bounds + np.arange(len(words.bounds))
 
 
+def _token_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Tokens of whole texts, about as many at a time as one count takes."""
+    group, size = [], 0
+    for batch in batches:
+        for _, tokens, _ in _tokens(batch):
+            group.append(tokens)
+            size += len(tokens)
+            if size >= TOKENS_PER_COUNT:
+                yield np.concatenate(group)
+                group, size = [], 0
+    if group:
+        yield np.concatenate(group)
+
+
 def _bigrams(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; those after an end token join two texts."""
     return mixed(tokens[:-1] * np.uint64(0xA24BAED4963EE407) + tokens[1:])
@@ -65,12 +81,10 @@ def count_grams(texts: DataFrame, buckets: int) -> DataFrame:
                 yield n, b, grams[at[b] : at[b + 1]].tobytes(), counts[at[b] : at[b + 1]].astype(np.uint32).tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [tokens for _, tokens, _ in _tokens(batch)]
-            tokens = np.concatenate(parts or [np.zeros(0, np.uint64)])
-            rows = [*packed(1, *np.unique(tokens, return_counts=True)), *packed(2, *np.unique(_bigrams(tokens)[tokens[:-1] != _END], return_counts=True))]
-            for row in rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(("n", "bucket", "grams", "counts"), row))], schema=schema)
+        for tokens in _token_groups(batches):
+            for n, grams in ((1, tokens), (2, _bigrams(tokens)[tokens[:-1] != _END])):
+                for row in packed(n, *np.unique(grams, return_counts=True)):
+                    yield pa.RecordBatch.from_pylist([dict(zip(("n", "bucket", "grams", "counts"), row))], schema=schema)
 
     def merge(group: pa.Table) -> pa.Table:
         grams = np.concatenate([np.frombuffer(x, np.uint64) for x in group["grams"].to_pylist()])
@@ -125,7 +139,8 @@ def build_filter(counts: DataFrame, buckets: int) -> CountFilter:
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
                 size = max(64, int(row["entries"] * per_entry) // 8 * 8)
                 marked = np.zeros(size, dtype=bool)
                 grams = np.frombuffer(row["grams"], np.uint64)
@@ -138,7 +153,7 @@ def build_filter(counts: DataFrame, buckets: int) -> CountFilter:
 
     # The filter has MAX_FILTER_BITS bits at most, whatever the corpus.
     segments = {(r.n, r.bucket): r.bits for r in counts.mapInArrow(enter, "n long, bucket long, bits binary").collect()}
-    parts = [segments.get((n, b), bytes(8)) for n in (1, 2) for b in range(buckets)]
+    parts = [segments.pop((n, b), bytes(8)) for n in (1, 2) for b in range(buckets)]
     sizes = np.array([8 * len(p) for p in parts])
     return CountFilter(buckets, np.cumsum(sizes) - sizes, sizes, np.frombuffer(b"".join(parts), np.uint8))
 
@@ -171,6 +186,8 @@ def _score_pass(texts: DataFrame, words: DataFrame, model: CountFilter | None, s
     rows = sorted(words.select("bucket", "grams", "counts").collect())
     hashes = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(r.grams, np.uint64) for r in rows]])
     counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r.counts, np.int64) for r in rows]])
+    counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    del rows
     shared = texts.sparkSession.sparkContext.broadcast((hashes, counts, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
