@@ -63,18 +63,18 @@ def test_duration_order_statistics(spark):
         assert math.isclose(r.mean_sec, sum(vals) / n)
 
 
-def test_heavy_hitters_bounds_on_a_skewed_group(spark):
+def test_top_items_bounds_on_a_skewed_group(spark):
     rnd = random.Random(2)
     # One hub carries a third of the rows.
     names = ["hub"] * 3000 + [f"s{rnd.randrange(400)}" for _ in range(6000)]
     df = spark.createDataFrame([(1, n) for n in names], "season int, start_name string").repartition(6)
-    est = {r.start_name: r.estimate for r in approx.heavy_hitters(df, "season", "start_name", capacity=50).collect()}
+    est = {r.start_name: r.estimate for r in approx.approx_top_k(df, "season", "start_name", 10).collect()}
     exact = {}
     for n in names:
         exact[n] = exact.get(n, 0) + 1
-    bound = len(names) / 51
+    bound = len(names) / 1000
     for n, e in est.items():
-        assert exact[n] - bound <= e <= exact[n]
+        assert abs(exact[n] - e) <= bound
     assert "hub" in est
 
 

@@ -4,20 +4,17 @@
   standard deviation 1%, deterministic for a given input;
 * duration quantiles: Greenwald-Khanna (``percentile_approx``) with rank
   error at most n / accuracy;
-* busiest stations: mergeable Misra-Gries summaries.  Each task reduces its
-  rows to at most ``capacity`` counters per group, summaries are merged per
-  group and reduced again; every estimate undercounts by at most
-  N / (capacity + 1) and never overcounts.
+* busiest stations: frequent-item sketches (``approx_top_k``), exact up to
+  the number of tracked items and off by a few N / TRACKED_ITEMS beyond it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Counters kept per group by the Misra-Gries summaries (error <= N / 2001).
-SUMMARY_CAPACITY = 2000
+#: Items that a group's sketch tracks.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_pairs(df: DataFrame, group: str, a: str, b: str, rsd: float = 0.01) -> DataFrame:
@@ -36,52 +33,15 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]
     )
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction of a count table to at most ``capacity`` counters."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+def approx_top_k(df: DataFrame, group: str, item: str, k: int = 10) -> DataFrame:
+    """Top ``k`` items per group by estimated count (ties by item), ranked 1..k.
 
-
-def heavy_hitters(df: DataFrame, group: str, item: str, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Misra-Gries estimates ``(group, item, estimate)`` for the frequent items of each group.
-
-    Summaries are built per partition with vectorised pandas (Arrow batches),
-    then merged per group; only summaries, never rows, are shuffled.
+    More items than asked for are taken from the sketch, so that ties at the
+    end of the list go by item too.  Null counts as an item.
     """
-    schema = f"{group} {df.schema[group].dataType.simpleString()}, {item} string, c long"
-
-    def summarise(batches):
-        totals: dict = {}
-        for pdf in batches:
-            vc = pdf.groupby([group, item], dropna=False).size()
-            for key, c in vc.items():
-                totals[key] = totals.get(key, 0) + int(c)
-        if not totals:
-            return
-        table = pd.Series(totals)
-        table.index = pd.MultiIndex.from_tuples(table.index, names=[group, item])
-        out = []
-        for g, part in table.groupby(level=0, dropna=False):
-            reduced = _reduce(part.droplevel(0), capacity)
-            out.append(pd.DataFrame({group: g, item: reduced.index, "c": reduced.values}))
-        yield pd.concat(out, ignore_index=True)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = pdf.groupby(item, dropna=False)["c"].sum()
-        reduced = _reduce(merged, capacity)
-        return pd.DataFrame({group: pdf[group].iloc[0], item: reduced.index, "c": reduced.values})
-
-    summaries = df.select(group, item).mapInPandas(summarise, schema)
-    return summaries.groupBy(group).applyInPandas(merge, schema).withColumnRenamed("c", "estimate")
-
-
-def approx_top_k(df: DataFrame, group: str, item: str, k: int = 10,
-                 capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Top ``k`` items per group by estimated count (ties by item), ranked 1..k."""
-    est = heavy_hitters(df, group, item, capacity)
+    top = df.groupBy(group).agg(
+        F.expr(f"approx_top_k(`{item}`, {10 * k}, {TRACKED_ITEMS})").alias("top")
+    )
+    found = top.select(group, F.explode("top").alias("t")).select(group, F.col("t.item").alias(item), F.col("t.count").alias("estimate"))
     w = Window.partitionBy(group).orderBy(F.col("estimate").desc(), F.col(item).asc())
-    return est.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -295,19 +295,19 @@ def station_idle_time_daily(located: DataFrame) -> DataFrame:
     """Per station and day: departures, first and last departure, longest gap between them.
 
     The gap is the longest time between consecutive departures of the day,
-    in minutes (null with a single departure).  Departures are ordered within
-    one (season, station, day) group, so a group is bounded by one station's
-    departures on one day, even at the busiest station.
+    in minutes (null with a single departure).  Departures at the same second
+    are counted together first, so a group holds a day's seconds at most.
     """
     from tripflow.functions.time import seconds_between
 
     rows = located.where(F.col("start_ts").isNotNull()).select(
         "season", "start_name", F.to_date("start_ts").alias("date"), "start_ts"
-    )
+    ).groupBy("season", "start_name", "date", "start_ts").agg(F.count("*").alias("n"))
     day = Window.partitionBy("season", "start_name", "date").orderBy("start_ts")
-    gaps = rows.withColumn("gap_sec", seconds_between(F.lag("start_ts").over(day), F.col("start_ts")))
+    gap = seconds_between(F.lag("start_ts").over(day), F.col("start_ts"))
+    gaps = rows.withColumn("gap_sec", F.when(F.col("n") > 1, F.coalesce(gap, F.lit(0))).otherwise(gap))
     return gaps.groupBy("season", "start_name", "date").agg(
-        F.count("*").alias("departures"),
+        F.sum("n").alias("departures"),
         F.min("start_ts").alias("first_departure"),
         F.max("start_ts").alias("last_departure"),
         (F.max("gap_sec") / F.lit(60.0)).alias("longest_gap_min"),

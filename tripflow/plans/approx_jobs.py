@@ -32,7 +32,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's ten busiest start stations from Misra-Gries summaries."""
+    """Each season's ten busiest start stations from frequent-item sketches."""
     located = TripData(spark, data_dir).located
     top = approx.approx_top_k(located, "season", "start_name", 10)
     return top.select("season", "rank", "start_name", F.col("estimate").cast("bigint").alias("trips_estimate"))
