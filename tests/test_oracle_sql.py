@@ -7,6 +7,7 @@ import pytest
 from tripflow.plans import evaluation_jobs as ev
 from tripflow.plans import ingest_jobs as ing
 from tripflow.plans import model_jobs as mj
+from tripflow.plans import planning_jobs as pl
 from tripflow.plans import quality_jobs as qa
 from tripflow.plans import report_jobs as rep
 from tripflow.plans import station_jobs as st
@@ -50,6 +51,8 @@ CASES = {
     "weather_effect_on_duration": (rep.weather_effect_on_duration, rep.WEATHER_EFFECT_ON_DURATION_SQL),
     "station_idle_time_daily": (rep.station_idle_time_daily, rep.STATION_IDLE_TIME_SQL),
     "station_network_changes": (st.station_network_changes, st.STATION_NETWORK_CHANGES_SQL),
+    "station_registry": (st.station_registry, st.STATION_REGISTRY_SQL),
+    "peak_bikes_in_use": (pl.peak_bikes_in_use, pl.PEAK_BIKES_SQL),
 }
 
 

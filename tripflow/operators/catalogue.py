@@ -82,6 +82,37 @@ def station_code_reassignments(stations: DataFrame) -> DataFrame:
 
 
 
+def station_registry(stations: DataFrame, scanned: DataFrame) -> DataFrame:
+    """One record per physical station over all seasons, with its spellings, codes and trips.
+
+    Rows whose names have the same key are one station; null names are left
+    out.  The position is that of the latest season that gives one.  Trips are
+    counted per season and code before they meet the stations.
+    """
+    keyed = stations.where(F.col("name").isNotNull()).withColumn("station", name_key(F.col("name")))
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    records = keyed.groupBy("station").agg(
+        F.array_sort(F.collect_set("name")).alias("spellings"),
+        F.array_sort(F.collect_set("code")).alias("codes"),
+        F.array_sort(F.collect_set("season")).alias("seasons"),
+        F.min(F.when(known, F.struct((-F.col("season")).alias("age"), "latitude", "longitude"))).alias("position"),
+    )
+    ends = F.array(
+        F.struct(F.col("start_station_code").alias("code"), F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.col("end_station_code").alias("code"), F.lit(0).alias("departures"), F.lit(1).alias("arrivals")),
+    )
+    per_code = scanned.select("season", F.explode(ends).alias("e")).groupBy("season", "e.code").agg(
+        F.sum("e.departures").alias("departures"), F.sum("e.arrivals").alias("arrivals")
+    )
+    trips = keyed.select("station", "season", "code").distinct().join(per_code, ["season", "code"]).groupBy("station").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
+    )
+    return records.join(trips, "station", "left").select(
+        "station", "spellings", "codes", "seasons", "position.latitude", "position.longitude",
+        F.coalesce("departures", F.lit(0)).alias("departures"), F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
+    )
+
+
 def station_network_changes(stations: DataFrame, located: DataFrame) -> DataFrame:
     """Per season: stations listed, added and removed since the previous season.
 

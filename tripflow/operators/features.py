@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
-def assemble_features(df: DataFrame, features: list[str], output: str = "features",
-                      skip_invalid: bool = True) -> DataFrame:
-    """Pack numeric columns into one vector column.
-
-    With ``skip_invalid`` rows with a null or NaN feature are dropped (as the
-    tree models need); otherwise such a row raises an error.
-    """
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = VectorAssembler(inputCols=features, outputCol=output,
-                                handleInvalid="skip" if skip_invalid else "error")
-    return assembler.transform(df)
-
-
 def drop_invalid_features(df: DataFrame, features: list[str]) -> DataFrame:
     """Drop rows with a null or NaN value in any listed feature; labels are not checked."""
     cond = F.lit(True)

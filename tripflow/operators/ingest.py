@@ -93,18 +93,3 @@ def normalized_weather(weather_hourly: DataFrame) -> DataFrame:
         F.col("temp_c").cast("double").alias("temperature"),
         F.col("weather"),
     )
-
-
-def station_roles(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed station table presented as trip origins and as destinations."""
-
-    def role(prefix: str) -> DataFrame:
-        return stations.select(
-            "season",
-            F.col("code").alias(f"{prefix}_station_code"),
-            F.col("name").alias(f"{prefix}_name"),
-            F.col("latitude").alias(f"{prefix}_latitude"),
-            F.col("longitude").alias(f"{prefix}_longitude"),
-        )
-
-    return role("start"), role("end")

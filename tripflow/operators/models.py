@@ -38,12 +38,13 @@ NUM_TREES = 20
 MODEL_SEED = 7
 #: Integer slots with at most this many values are treated as categorical.
 CLASSIFIER_MAX_CATEGORIES = 20
+REGRESSOR_MAX_CATEGORIES = 4
 
 
 def tree_classifier(kind: str, label: str, features: str = "indexed", max_bins: int = MAX_BINS):
     """A decision tree (``kind='tree'``) or 20-tree forest (``'forest'``) classifier."""
     common = dict(labelCol=label, featuresCol=features, maxDepth=MAX_DEPTH, maxBins=max_bins,
-                  impurity="gini", minInstancesPerNode=1, seed=MODEL_SEED, maxMemoryInMB=512)
+                  impurity="gini", minInstancesPerNode=1, seed=MODEL_SEED)
     if kind == "tree":
         return DecisionTreeClassifier(**common)
     if kind == "forest":
@@ -140,6 +141,38 @@ def coordinate_features(axis: str, base: list[str] = TIME_FEATURES) -> list[str]
     return [f"start_{axis}"] + list(base)
 
 
+def _regressor_stages(kind: str, target: str, feats: list[str], vec: str, prediction: str) -> list:
+    """Assembler, categorical indexer and tree or forest of one target."""
+    return [
+        VectorAssembler(inputCols=feats, outputCol=vec),
+        VectorIndexer(inputCol=vec, outputCol=f"{vec}_indexed", maxCategories=REGRESSOR_MAX_CATEGORIES, handleInvalid="keep"),
+        tree_regressor(kind, target, f"{vec}_indexed", prediction),
+    ]
+
+
+@dataclass(frozen=True)
+class BacktestResult:
+    model: PipelineModel
+    train_rows: int
+    test_rows: int
+    rmse: float
+    mean_rmse: float  # of always predicting the training rows' mean
+
+
+def backtest_regressor(train: DataFrame, test: DataFrame, axis: str) -> BacktestResult | None:
+    """Fit a tree for one end coordinate on ``train`` and judge it on ``test``; None if either is empty."""
+    target = f"end_{axis}"
+    train_rows, mean = train.agg(F.count("*"), F.avg(target)).first()
+    if not train_rows or test.isEmpty():
+        return None
+    train = train.persist(_CACHE)
+    model = Pipeline(stages=_regressor_stages("tree", target, coordinate_features(axis), "features", "predicted")).fit(train)
+    train.unpersist()
+    error = lambda predicted: F.sqrt(F.avg(F.pow(F.col(target) - predicted, 2)))
+    found = model.transform(test).agg(F.count("*"), error(F.col("predicted")), error(F.lit(mean))).first()
+    return BacktestResult(model, train_rows, *found)
+
+
 def train_coordinate_regressors(
     train: DataFrame,
     test: DataFrame,
@@ -162,10 +195,7 @@ def train_coordinate_regressors(
     for target, feats in feature_sets.items():
         axis = short[target]
         vec = f"features_{axis}"
-        stage_list = [
-            VectorAssembler(inputCols=feats, outputCol=vec),
-            tree_regressor(kind, target, vec, f"predicted_{axis}"),
-        ]
+        stage_list = _regressor_stages(kind, target, feats, vec, f"predicted_{axis}")
         rows = drop_invalid_features(train, feats + [target])
         fitted = Pipeline(stages=stage_list).fit(rows)
         stages.extend(fitted.stages)

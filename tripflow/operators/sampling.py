@@ -18,11 +18,6 @@ DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 
 
-def filter_class(df: DataFrame, label: str, value) -> DataFrame:
-    """Rows of one class (for example the trips that end in one zone)."""
-    return df.where(F.col(label) == F.lit(value))
-
-
 def with_side(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED,
               key: str = "trip_id") -> DataFrame:
     """Add ``side``: ``test`` for about ``test_fraction`` of keys, else ``train``."""

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import ingest, joins, zones
 from tripflow.plans import enrich
-from tripflow.session import cut_lineage
+from tripflow.session import cut_lineage, stored
 from tripflow.sources.tables import RawTables, load_raw_tables
 
+FEATURE_COLUMNS = ["month", "day_of_week", "hour", "hour_sin", "hour_cos", "temperature"]
+MODEL_COLUMNS = [
+    "trip_id", "season", "start_name", "start_latitude", "start_longitude",
+    "end_name", "end_latitude", "end_longitude", *FEATURE_COLUMNS,
+]
+
 
 class TripData:
     """The raw tables of a data folder and the frames most jobs derive from them.
@@ -24,7 +30,6 @@ class TripData:
         self.spark = spark
         self.data_dir = data_dir
         self.raw: RawTables = raw if raw is not None else load_raw_tables(spark, data_dir)
-        self._enriched_stored = False
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "TripData":
@@ -62,20 +67,16 @@ class TripData:
     def enriched(self) -> enrich.Enriched:
         return enrich.ingest_enriched_trips(self.raw)
 
-    def materialize_enriched(self) -> enrich.Enriched:
-        """Checkpoint the enriched trips once, for jobs that read them many times."""
-        if not self._enriched_stored:
-            current = self.enriched
-            # Replace the cached value; zone labels are rebuilt from the stored trips.
-            self.__dict__["enriched"] = enrich.Enriched(cut_lineage(current.trips), current.catalogue)
-            self.__dict__.pop("zone_trips", None)
-            self._enriched_stored = True
-        return self.enriched
+    @cached_property
+    def model_trips(self) -> DataFrame:
+        """Ids, names, positions and features of the enriched trips, written once: all that models read."""
+        return stored(self.enriched.trips.select(*MODEL_COLUMNS), "model_trips")
 
     @cached_property
-    def stored_zone_trips(self) -> DataFrame:
-        """Zone-labelled trips checkpointed once (model training reads them many times)."""
-        return cut_lineage(self.zone_trips)
+    def model_zone_trips(self) -> DataFrame:
+        """The same trips with the zones of both ends; the zone table is small, so the labels aren't stored."""
+        labelled = joins.join_trip_zones(self.model_trips, self.zones)
+        return labelled.select("trip_id", "start_zone", "end_zone", *FEATURE_COLUMNS)
 
     @cached_property
     def zones(self) -> DataFrame:

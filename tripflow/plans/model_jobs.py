@@ -40,7 +40,7 @@ def fit_zone_classifier(data: TripData, kind: str = "tree", seed: int = sampling
     With ``balance_first`` (the default order) the test rows are balanced
     too; otherwise only the training rows are undersampled.
     """
-    trips = data.stored_zone_trips
+    trips = data.model_zone_trips
     if balance_first:
         train, test = sampling.train_test_split(sampling.undersample(trips, "end_zone", BALANCE_RATIO, seed), seed=seed)
     else:
@@ -80,7 +80,7 @@ def fit_coordinate_regressors(data: TripData, kind: str = "tree", seed: int = sa
     With ``write`` the paired actual/predicted test positions and the
     prediction map layer are written under the work folder.
     """
-    trips = data.materialize_enriched().table()
+    trips = data.model_trips
     train, test = sampling.train_test_split(trips, seed=seed)
     fitted = models.train_coordinate_regressors(train, test, kind)
     if not write:
@@ -121,7 +121,6 @@ def compare_models(spark: SparkSession, data_dir: str, codes: list[str] | None =
     if unknown:
         raise ValueError(f"unknown model codes: {unknown}; expected some of {sorted(MODEL_CODES)}")
     data = TripData(spark, data_dir)
-    data.materialize_enriched()  # enrich once for every model
     frames = []
     for code in dict.fromkeys(codes):
         family, kind = MODEL_CODES[code]
@@ -163,7 +162,7 @@ def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_zone_classifier(data, "tree")
     model = PipelineModel.load(save_model(fitted.model, spark, "zone_tree_model"))
     out = new_output_dir(spark, "zone_predictions")
-    score_trips(model, data.stored_zone_trips).write.mode("overwrite").parquet(out)
+    score_trips(model, data.model_zone_trips).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -171,7 +170,7 @@ def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination zone: rows before, keep fraction and rows kept (ratio 2)."""
-    _, report = sampling.undersample_report(TripData(spark, data_dir).stored_zone_trips, "end_zone", BALANCE_RATIO)
+    _, report = sampling.undersample_report(TripData(spark, data_dir).model_zone_trips, "end_zone", BALANCE_RATIO)
     return report
 
 
@@ -209,7 +208,7 @@ FROM c"""
 
 def fit_station_classifier(data: TripData, kind: str = "tree",
                            seed: int = sampling.DEFAULT_SEED) -> models.TrainedClassifier:
-    train, test = sampling.train_test_split(data.materialize_enriched().table(), seed=seed)
+    train, test = sampling.train_test_split(data.model_trips, seed=seed)
     return models.train_station_classifier(train, test, kind)
 
 
@@ -222,8 +221,7 @@ def station_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest metrics for station labels, zones, zones + temperature, balanced zones."""
     data = TripData(spark, data_dir)
-    data.materialize_enriched()
-    zone_trips = data.stored_zone_trips
+    zone_trips = data.model_zone_trips
     z_train, z_test = sampling.train_test_split(zone_trips)
     frames = []
     for kind in ("tree", "forest"):
@@ -246,7 +244,7 @@ def classifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of tree and forest regressors on both start coordinates, without and with temperature."""
     data = TripData(spark, data_dir)
-    trips = data.materialize_enriched().table()
+    trips = data.model_trips
     train, test = sampling.train_test_split(trips)
     base = ["start_latitude", "start_longitude"] + models.TIME_FEATURES
     versions = {"base": base, "temperature": base + ["temperature"]}
@@ -263,11 +261,32 @@ def regressor_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def backtest_coordinate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate trees trained on all earlier seasons and tested on the next; every model is written.
+
+    One row per season and target with trips on both sides, beside the error of
+    always predicting the mean target of the training trips.
+    """
+    trips = TripData(spark, data_dir).model_trips
+    seasons = sorted(r.season for r in trips.select("season").distinct().collect() if r.season is not None)
+    results = []
+    for season in seasons[1:]:
+        for axis in ("latitude", "longitude"):
+            target = f"end_{axis}"
+            rows = feature_ops.drop_invalid_features(trips, models.coordinate_features(axis) + [target])
+            result = models.backtest_regressor(rows.where(F.col("season") < season), rows.where(F.col("season") == season), axis)
+            if result is not None:
+                save_model(result.model, spark, f"backtest_{season}_{target}")
+                results.append((season, target, result.train_rows, result.test_rows, result.rmse, result.mean_rmse))
+    return spark.createDataFrame(
+        results, "season int, target string, train_trips bigint, test_trips bigint, rmse double, mean_rmse double")
+
+
 def cross_validated_zone_classifier(spark: SparkSession, data_dir: str, k: int = 3,
                                     seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """k-fold cross-validation of the zone tree: per fold, test rows, accuracy and weighted F1."""
     data = TripData(spark, data_dir)
-    rows = feature_ops.drop_invalid_features(data.stored_zone_trips, models.ZONE_FEATURES)
+    rows = feature_ops.drop_invalid_features(data.model_zone_trips, models.ZONE_FEATURES)
     folded = cut_lineage(sampling.with_fold(rows, k, seed))
     frames = []
     for fold in range(k):
@@ -299,7 +318,7 @@ def hyperparameter_search_forest(spark: SparkSession, data_dir: str,
     from pyspark.ml.feature import VectorAssembler, VectorIndexer
 
     data = TripData(spark, data_dir)
-    balanced = sampling.undersample(data.stored_zone_trips, "end_zone", BALANCE_RATIO, seed)
+    balanced = sampling.undersample(data.model_zone_trips, "end_zone", BALANCE_RATIO, seed)
     rows = feature_ops.drop_invalid_features(balanced, models.ZONE_FEATURES)
     train, test = sampling.train_test_split(rows, seed=seed)
     fit_rows, valid = sampling.train_test_split(cut_lineage(train), seed=seed + 1)

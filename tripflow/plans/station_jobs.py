@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators import catalogue, quality, reports, spatial, zones
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import LOCATED_SQL, TYPED_STATIONS_SQL, TYPED_TRIPS_SQL
-from tripflow.session import new_output_dir
+from tripflow.session import new_output_dir, stored
 
 
 def station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,27 @@ SELECT season, name, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BI
 FROM ev GROUP BY season, name"""
 
 
+def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master record of every physical station over all seasons; the registry is written."""
+    data = TripData(spark, data_dir)
+    return stored(catalogue.station_registry(data.stations, data.scanned), "station_registry")
+
+
+STATION_REGISTRY_SQL = "WITH " + TYPED_TRIPS_SQL + "," + TYPED_STATIONS_SQL + """,
+k AS (SELECT *, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS station
+      FROM typed_stations WHERE name IS NOT NULL),
+p AS (SELECT station, latitude, longitude FROM k WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station ORDER BY season DESC, latitude, longitude) = 1),
+c AS (SELECT DISTINCT station, season, code FROM k),
+d AS (SELECT station, count(*) AS n FROM c JOIN scanned t ON t.season = c.season AND t.start_station_code = c.code GROUP BY 1),
+a AS (SELECT station, count(*) AS n FROM c JOIN scanned t ON t.season = c.season AND t.end_station_code = c.code GROUP BY 1)
+SELECT station, list_sort(list(DISTINCT name)) AS spellings,
+       coalesce(list_sort(list(DISTINCT code) FILTER (WHERE code IS NOT NULL)), []) AS codes,
+       list_sort(list(DISTINCT season)) AS seasons, any_value(p.latitude) AS latitude, any_value(p.longitude) AS longitude,
+       coalesce(any_value(d.n), 0) AS departures, coalesce(any_value(a.n), 0) AS arrivals
+FROM k LEFT JOIN p USING (station) LEFT JOIN d USING (station) LEFT JOIN a USING (station) GROUP BY station"""
+
+
 def station_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations added and removed per season and the trips that start at the new ones."""
     data = TripData(spark, data_dir)
