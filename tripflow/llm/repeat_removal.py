@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.repeats import KEY, covered, keyed_texts, merged, scan_runs, span_arrays, with_repeated_anchor, with_spans
+from tripflow.llm.repeats import KEY, covered, keyed_texts, merged, scan_runs, span_arrays, with_likely_repeated_anchor, with_spans
 from tripflow.llm.storage import join_side, read_table, stored
 from tripflow.llm.suffix_tree import maximal_repeats
 from tripflow.llm.textscan import SpanHashes, TextSlice, anchored_runs
@@ -85,7 +85,7 @@ def repeat_occurrences(texts: DataFrame, window: int) -> DataFrame:
     several anchors appears as several overlapping ones.
     """
     runs = stored(scan_runs(texts, lambda part: anchored_runs(part.byte_values(), part.bounds, window, ANCHOR_BYTES)), "byte-runs")
-    runs = with_repeated_anchor(runs)
+    runs = with_likely_repeated_anchor(runs)
     forms = runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "count")).alias("first"))
     forms = stored(forms, "byte-run-forms")
     copied = forms.where("copies > 1").select("anchor", "digest")

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import join_side, stored
 from tripflow.llm.textscan import Runs, TextSlice, text_slices
 
+#: Bits of the anchor filter for each repeated anchor, and at most in all.
+BITS_PER_ANCHOR = 16
+MAX_ANCHOR_BITS = 1 << 30
+_BLOCK_BITS = 1 << 15  # what one value of bitmap_construct_agg holds
 #: Identifies a text.  Documents without an id count as the last ones; the
 #: version tells apart texts that share an id.
 KEY = ["id", "version"]
@@ -54,6 +58,31 @@ def with_repeated_anchor(runs: DataFrame) -> DataFrame:
     return stored(runs.join(join_side(stored(anchors, "repeated-anchors")), "anchor"), "repeated-runs")
 
 
+def with_likely_repeated_anchor(runs: DataFrame) -> DataFrame:
+    """Runs whose anchor also starts another run, and a few others.
+
+    Tasks look anchors up in a broadcast bitmap, so the runs are not shuffled.
+    Its size is limited; with more anchors, more of the other runs pass too.
+    """
+    anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor"), "repeated-anchors")
+    wanted = max(_BLOCK_BITS, anchors.count() * BITS_PER_ANCHOR)
+    size = min(MAX_ANCHOR_BITS, 1 << (wanted - 1).bit_length())
+    slot = F.col("anchor").bitwiseAND(F.lit(size - 1))
+    slots = anchors.select(F.shiftright(slot, 15).alias("block"), slot.bitwiseAND(F.lit(_BLOCK_BITS - 1)).alias("bit"))
+    blocks = slots.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((size // _BLOCK_BITS, _BLOCK_BITS // 8), dtype=np.uint8)
+    for block, values in blocks.toLocalIterator():
+        bits[block] = np.frombuffer(values, dtype=np.uint8)
+    shared = runs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["anchor"].to_numpy() & (size - 1)
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return stored(runs.mapInArrow(look_up, RUN_SCHEMA), "repeated-runs")
+
+
 def merged(spans: DataFrame) -> DataFrame:
     """Join overlapping and touching spans (start, length) of each text."""
     end = F.col("start") + F.col("length")
