@@ -26,7 +26,7 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 #: Most forms of one anchor that one suffix array takes, and forms per array.
 FORMS_PER_ANCHOR = 2_000
-FORMS_PER_ARRAY = 10_000
+FORMS_PER_ARRAY = 2_500
 OCCURRENCE_SCHEMA = "id long, version long, start int, repeat long, length int"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
