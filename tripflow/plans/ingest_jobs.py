@@ -21,8 +21,10 @@ from tripflow.plans.sql_views import (
     TYPED_TRIPS_SQL,
     WEATHER_SQL,
 )
-from tripflow.session import new_output_dir
-from tripflow.sources import listing
+from tripflow.operators.ingest import typed_stations as typed_station_rows
+from tripflow.operators.ingest import typed_trips as typed_trip_rows
+from tripflow.session import bounded_broadcast, new_output_dir, stored
+from tripflow.sources import csv_contents, listing
 
 
 def scan_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +202,42 @@ def refresh_enriched_trips_month(spark: SparkSession, data_dir: str) -> DataFram
         refresh.refresh_file(raw, table, last)
         refresh.refresh_file(raw, table, last)
     return refresh.current_table(spark, table)
+
+
+def locate_exported_trips(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Located trips of CSV files given whole, and the records that were left out.
+
+    ``exports`` has ``file_path`` and ``content``.  A trip or station file
+    whose header lacks or adds a column fails the job.  Records with more or
+    fewer fields than their header are left out; repeated ones stay.  Both
+    results are written to tables first.
+    """
+    files = stored(csv_contents.with_headers(exports), "export_listing")
+    listing.require_valid_headers(files)
+    kinds = bounded_broadcast(listing.scan_seasons(files).select("file_path", "kind"))
+    by_kind = exports.join(kinds, "file_path")
+
+    def records(kind: str, columns: list[str]) -> DataFrame:
+        return stored(csv_contents.read_records(by_kind.where(F.col("kind") == kind), columns), f"{kind}_records")
+
+    def table(found: DataFrame, columns: list[str]) -> DataFrame:
+        named = [F.col("fields")[k].alias(c) for k, c in enumerate(columns)]
+        return found.where("complete").select("source_file", "line_no", F.size("fields").alias("n_fields"), *named)
+
+    trips = records(listing.KIND_TRIPS, listing.TRIP_HEADER)
+    stations = records(listing.KIND_STATIONS, listing.STATION_HEADER)
+    left_out = trips.unionByName(stations).where("not complete").select("source_file", "line_no", "fields")
+    located = joins.join_trip_endpoints(
+        typed_trip_rows(table(trips, listing.TRIP_HEADER)),
+        typed_station_rows(table(stations, listing.STATION_HEADER)),
+    ).select(
+        "source_file", "season", "start_ts", "end_ts",
+        *[F.trim(c).try_cast("int").alias(c) for c in ("duration_sec", "is_member")],
+        *[f"{end}_{c}" for end in ("start", "end") for c in ("name", "latitude", "longitude")],
+    )
+    return stored(located, "located_exports"), stored(left_out, "left_out_exports")
+
+
+def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located trips of the raw CSV exports, whatever their encoding, quoting and column order."""
+    return locate_exported_trips(spark.read.parquet(f"{data_dir.rstrip('/')}/raw_exports.parquet"))[0]
