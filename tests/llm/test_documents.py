@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.llm import language_model
 from tripflow.llm.decontamination import benchmark_leaks, drop_contaminated
 from tripflow.llm.hilbert_shards import hilbert_index, shard_rows
 from tripflow.llm.language_model import score_documents
@@ -113,6 +114,15 @@ def test_base_score_is_exact(documents, empty):
     assert score_documents(empty, held_out).count() == 0
 
 
+def test_a_filter_in_parts_scores_like_a_whole_one(documents, monkeypatch):
+    score = lambda: sorted(((r.doc_id or -1, r.n_tokens, r.score) for r in score_documents(documents, F.col("doc_id") % 7 == 2).collect()))
+    whole = score()
+    monkeypatch.setattr(language_model, "MAX_FILTER_BITS", 20_000)
+    parts = score()
+    assert [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert [r[2] for r in parts] == pytest.approx([r[2] for r in whole])
+
+
 def test_mixing_reaches_the_targets_and_loses_no_document(documents, empty):
     weights = {"big": 0.5, "small": 0.5}
     rates = {r.domain: r.rate for r in document_rates(documents, source_labels(documents), weights).where("posterior > 0.9").collect()}
