@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.llm import language_model
+from tripflow.llm import language_model, quality_cotraining
 from tripflow.llm.decontamination import benchmark_leaks, drop_contaminated
 from tripflow.llm.hilbert_shards import hilbert_index, shard_rows
 from tripflow.llm.language_model import score_documents
@@ -100,6 +100,16 @@ def test_rude_documents_are_rejected(spark, empty):
     assert keep_good(empty, labels).count() == 0
 
 
+def test_few_labels_among_many_documents_still_teach(spark, monkeypatch):
+    monkeypatch.setattr(quality_cotraining, "LABELLED_DOCUMENTS", 100)
+    monkeypatch.setattr(quality_cotraining, "UNLABELLED_DOCUMENTS", 100)
+    rows = [(k, f"a calm text {k}" if k % 2 else f"you rude fool {k}", "en", "web", 15, None) for k in range(20_000)]
+    labels = [(k * 500 + k % 2, k % 2, 0) for k in range(40)]  # made up for the test
+    documents = spark.createDataFrame(rows, SCHEMA)
+    kept = keep_good(documents, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert {r.calm for r in kept.select((F.col("doc_id") % 2).alias("calm")).distinct().collect()} == {1}
+
+
 def test_base_score_is_exact(documents, empty):
     rows = made_up_rows()
     held_out = F.col("doc_id") % 7 == 2

@@ -12,16 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.features import METADATA, METADATA_FEATURES, TEXT_FEATURES, metadata_features, text_features
 from tripflow.llm.logistic import FeatureRows, calibrate, fit, probability
-from tripflow.llm.storage import read_table
+from tripflow.llm.storage import join_side, read_table, stored
 from tripflow.llm.textscan import text_slices
 
-#: Documents, labelled or not, that the classifiers learn from.
-SAMPLE_DOCUMENTS = 25_000
+#: About as many documents with and without a label, at most, teach the classifiers.
+LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 10_000, 15_000
+#: One in so many labelled documents of each kind is kept for the calibration.
+CALIBRATION_STEP = 5
 ROUNDS = 2
 #: A view passes on a label if its calibrated probability is at least this.
 CONFIDENCE = 0.98
@@ -51,7 +53,11 @@ class QualityModel:
 
 
 def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features and label (null if there is none) of a bounded sample of documents."""
+    """Features and label (null if there is none) of bounded samples of labelled and of other documents.
+
+    The samples are drawn apart, so labels count fully however few documents have one.
+    ``place`` is a hash of the document's id.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,30 +67,45 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 n = len(part.bounds) - 1
                 text = np.split(features, np.searchsorted(rows, np.arange(1, n)))
                 own = slice(part.first_row, part.first_row + n)
-                columns = [batch["doc_id"].slice(part.first_row, n), pa.array([t.tolist() for t in text], pa.list_(pa.int32())), pa.array(metadata[own], pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "metadata"])
+                columns = [pa.array([t.tolist() for t in text], pa.list_(pa.int32())), pa.array(metadata[own], pa.list_(pa.int32()))]
+                columns += [batch[name].slice(part.first_row, n) for name in ("label", "place")]
+                yield pa.RecordBatch.from_arrays(columns, names=["text", "metadata", "label", "place"])
+
+    def drawn(most: int, count: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(min(1.0, most / max(1, count)) * (1 << 40))
 
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = documents.where(chosen).select(F.col("doc_id").cast("long"), *_COLUMNS)
-    rows = rows.mapInArrow(scan, "doc_id long, text array<int>, metadata array<int>")
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
-    labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
-    # A fifth of the labelled documents is kept for the calibration.
-    kept = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
-    return rows.join(labels, "doc_id", "left").select("text", "metadata", "label", kept.alias("calibration"))
+    labels = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("label"))
+    documents = documents.select(F.col("doc_id").cast("long"), *_COLUMNS).where("doc_id is not null")
+    labels = stored(labels, "quality-labels")
+    total, labelled = documents.select("doc_id").join(join_side(labels.withColumn("known", F.lit(1))), "doc_id", "left").agg(F.count("*"), F.count("known")).first()
+    # Only labels of documents that exist count towards the bound, so absent ones can't crowd them out.
+    taken = join_side(labels.where(drawn(LABELLED_DOCUMENTS, labelled)))
+    others = documents.where(drawn(UNLABELLED_DOCUMENTS, total - labelled)).join(join_side(labels), "doc_id", "left_anti")
+    rows = documents.join(taken, "doc_id").unionByName(others.withColumn("label", F.lit(None).cast("double")))
+    place = F.xxhash64("doc_id", F.lit("calibration")).alias("place")
+    return rows.select("doc_id", *_COLUMNS, "label", place).mapInArrow(scan, "text array<int>, metadata array<int>, label double, place long")
+
+
+def _kept_for_calibration(label: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Every CALIBRATION_STEP-th document of each label in the order of ``place``, so no kind is left out."""
+    kept = np.zeros(len(label), dtype=bool)
+    for value in (0.0, 1.0):
+        own = np.flatnonzero(label == value)
+        kept[own] = np.unique(place[own], return_inverse=True)[1] % CALIBRATION_STEP == 0
+    return kept
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Co-train on a sample of about SAMPLE_DOCUMENTS documents at most.
+    """Co-train on bounded samples of labelled and of other documents.
 
-    A document is good if its quality is 1 and it isn't toxic.  Without labels of
-    both kinds there is no model.
+    A document is good if its quality is 1 and it isn't toxic.  Without two
+    labelled documents of each kind there is no model.
     """
     sample = _sample(documents, labels).toArrow()
     label = sample["label"].to_numpy().astype(np.float64)
-    labelled, calibration = ~np.isnan(label), sample["calibration"].to_numpy().astype(bool)
-    taught, held = labelled & ~calibration, labelled & calibration
+    labelled, held = ~np.isnan(label), _kept_for_calibration(label, sample["place"].to_numpy())
+    taught = labelled & ~held
     if any(len(np.unique(label[part])) < 2 for part in (taught, held)):
         return None
     rows = {view: FeatureRows.of(sample[view]) for view in _VIEWS}
