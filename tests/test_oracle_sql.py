@@ -11,6 +11,7 @@ from tripflow.plans import planning_jobs as pl
 from tripflow.plans import quality_jobs as qa
 from tripflow.plans import report_jobs as rep
 from tripflow.plans import station_jobs as st
+from tripflow.plans import weather_jobs as wj
 from tripflow.testing import diff, duckdb_connection, duckdb_rows, rows_of
 
 CASES = {
@@ -53,6 +54,8 @@ CASES = {
     "station_network_changes": (st.station_network_changes, st.STATION_NETWORK_CHANGES_SQL),
     "station_registry": (st.station_registry, st.STATION_REGISTRY_SQL),
     "peak_bikes_in_use": (pl.peak_bikes_in_use, pl.PEAK_BIKES_SQL),
+    "attach_latest_weather": (wj.attach_latest_weather, wj.LATEST_WEATHER_SQL),
+    "trips_in_rain_spells": (wj.trips_in_rain_spells, wj.RAIN_SPELLS_SQL),
 }
 
 
