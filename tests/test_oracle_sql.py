@@ -54,6 +54,8 @@ CASES = {
     "station_network_changes": (st.station_network_changes, st.STATION_NETWORK_CHANGES_SQL),
     "station_registry": (st.station_registry, st.STATION_REGISTRY_SQL),
     "peak_bikes_in_use": (pl.peak_bikes_in_use, pl.PEAK_BIKES_SQL),
+    "station_standing_times": (pl.station_standing_times, pl.STANDING_TIMES_SQL),
+    "adaptive_destination_grid": (rep.adaptive_destination_grid, rep.ADAPTIVE_GRID_SQL),
     "attach_latest_weather": (wj.attach_latest_weather, wj.LATEST_WEATHER_SQL),
     "trips_in_rain_spells": (wj.trips_in_rain_spells, wj.RAIN_SPELLS_SQL),
 }

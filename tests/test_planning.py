@@ -75,3 +75,34 @@ def test_top_items_hold_null_and_ties(spark):
     rows = [(1, None)] * 9 + [(1, "c")] * 4 + [(1, "b")] * 4 + [(1, "a")] * 3 + [(2, "a")]
     top = approx.approx_top_k(spark.createDataFrame(rows, "season int, name string"), "season", "name", 3)
     assert sorted((r.season, r.rank, r.name, r.estimate) for r in top.collect()) == [(1, 1, None, 9), (1, 2, "b", 4), (1, 3, "c", 4), (2, 1, "a", 1)]
+
+
+def test_standing_times_match_a_queue(spark):
+    """Made-up rides between two stations, with ties, bikes brought and an end at the same second."""
+    import random
+    from collections import defaultdict, deque
+
+    rng = random.Random(3)
+    clock = lambda: dt.datetime(2018, 5, 1) + dt.timedelta(minutes=rng.randrange(300))
+    rows = [(2018, rng.choice("abc"), rng.choice(["a", "b", None]), clock(), clock() if rng.random() < 0.9 else None) for _ in range(400)]
+    rides = spark.createDataFrame(rows, "season int, start_station_code string, end_station_code string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    listed = [(2018, "a", "A"), (2018, "a", "A"), (2018, "b", "B"), (2018, "b", "A"), (2018, "d", "D"), (2018, "c", None)]
+    stations = spark.createDataFrame(listed, "season int, code string, name string")
+    events = []
+    for _, code, name in set(listed):
+        if name:
+            events += [(s, 1, name) for _, start, _, s, _ in rows if start == code]
+            events += [(e, 0, name) for _, _, end, _, e in rows if end == code and e]
+    standing, stays, counts = defaultdict(deque), defaultdict(list), defaultdict(lambda: [0, 0, 0])
+    for ts, leaves, name in sorted(events):
+        counts[name][leaves] += 1
+        if not leaves:
+            standing[name].append(ts)
+        elif standing[name]:
+            stays[name].append((ts - standing[name].popleft()).total_seconds())
+        else:
+            counts[name][2] += 1
+    want = {n: (*c, len(standing[n]), pytest.approx(sum(stays[n]) / len(stays[n])), max(stays[n])) for n, c in counts.items()}
+    got = {r.name: (r.arrivals, r.departures, r.brought, r.left_over, r.mean_standing_sec, r.longest_standing_sec)
+           for r in planning.station_standing_times(rides, stations).collect()}
+    assert got == want

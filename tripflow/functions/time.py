@@ -75,3 +75,8 @@ def hour_start(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def seconds_of(ts: Column) -> Column:
+    """Whole seconds from the start of 1970 to a wall-clock time."""
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import calendar_parts, hour_start
+from tripflow.functions.time import calendar_parts, hour_start, seconds_of
 from tripflow.operators.ingest import parse_trip_times
 from tripflow.operators.quality import dedupe_trip_records
 from tripflow.session import bounded_broadcast
@@ -72,6 +72,52 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
     return active.unionByName(quiet.select("day", "trips", F.col("trips").alias("peak_bikes"), midnight.alias("peak_at")))
 
 
+def station_standing_times(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """How long returned bikes stand at each station of a season until someone takes them.
+
+    A departure takes the bike that came first; if none stands there, the bike
+    was brought.  So the bikes taken are the station's first arrivals, in order,
+    and the n-th bike taken is the n-th that arrived.  Events are counted per
+    second first, so even the busiest station has few rows.
+    """
+    station = ["season", "name"]
+    listed = stations.where("code is not null and name is not null").select("season", "code", "name").distinct()
+    # Joined after the count per code and second, in which null codes and times have no place.
+    by_code = _ends(trips).where("code is not null and ts is not null").groupBy("season", "code", "ts").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    moments = by_code.join(bounded_broadcast(listed), ["season", "code"]).groupBy(*station, seconds_of(F.col("ts")).alias("ts")).agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    in_time = Window.partitionBy(*station).orderBy("ts")
+    moments = moments.select("*", F.sum("arrivals").over(in_time).alias("arrived"), F.sum("departures").over(in_time).alias("departed"))
+    brought = F.greatest(F.max(F.col("departed") - F.col("arrived")).over(in_time), F.lit(0))
+    moments = moments.withColumn("brought", brought).withColumn("taken", F.col("departed") - F.col("brought"))
+    moments = moments.withColumn("taken_before", F.coalesce(F.lag("taken").over(in_time), F.lit(0)))
+    moments = moments.withColumn("all_taken", F.max("taken").over(Window.partitionBy(*station)))
+    # A second's arrivals and its taken bikes each start at some place in the order of bikes.
+    came = F.struct((F.col("arrived") - F.col("arrivals")).alias("bike"), F.lit(0).alias("kind"), F.col("ts").alias("came_at"))
+    went = F.struct(F.col("taken_before").alias("bike"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("came_at"))
+    events = F.array_compact(F.array(F.when(F.col("arrivals") > 0, came), F.when(F.col("taken") > F.col("taken_before"), went)))
+    in_order = Window.partitionBy(*station).orderBy("event.bike", "event.kind")
+    placed = moments.withColumn("event", F.explode_outer(events)).withColumn("came_at", F.last("event.came_at", ignorenulls=True).over(in_order))
+    arrives, leaves = F.col("event.kind") == 0, F.col("event.kind") == 1
+    came_and_taken = F.greatest(F.least("arrived", "all_taken") - (F.col("arrived") - F.col("arrivals")), F.lit(0))
+    first = F.coalesce(F.col("event.kind") == 0, F.lit(True)) | (F.col("arrivals") == 0)
+    standing = F.sum(F.when(leaves, (F.col("taken") - F.col("taken_before")) * F.col("ts")).otherwise(0)) - F.sum(
+        F.when(arrives, came_and_taken * F.col("ts")).otherwise(0))
+    totals = placed.groupBy(*station).agg(
+        F.sum(F.when(first, F.col("arrivals")).otherwise(0)).alias("arrivals"),
+        F.sum(F.when(first, F.col("departures")).otherwise(0)).alias("departures"),
+        F.max("brought").alias("brought"),
+        F.max("all_taken").alias("taken"),
+        standing.alias("standing"),
+        F.max(F.when(leaves, F.col("ts") - F.col("came_at"))).alias("longest_standing_sec"),
+    )
+    return totals.select(
+        *station, "arrivals", "departures", "brought", (F.col("arrivals") - F.col("taken")).alias("left_over"),
+        F.when(F.col("taken") > 0, F.col("standing") / F.col("taken")).alias("mean_standing_sec"), "longest_standing_sec",
+    )
+
+
 def station_needs(trips: DataFrame, stations: DataFrame, zones: DataFrame) -> DataFrame:
     """Bikes that each zoned station lacks by the end of its busiest hour, per day.
 

@@ -312,3 +312,20 @@ def station_idle_time_daily(located: DataFrame) -> DataFrame:
         F.max("start_ts").alias("last_departure"),
         (F.max("gap_sec") / F.lit(60.0)).alias("longest_gap_min"),
     )
+
+
+def ridership_subtotals(zone_trips: DataFrame) -> DataFrame:
+    """Trips and distinct routes by season, start zone and rider type, with all subtotals.
+
+    ``level`` names the columns that a row is about; the others are null.
+    Trips are first counted per route, so the eight groupings run over routes,
+    not trips.  Routes are estimated with an error of about 1%, the same on every run.
+    """
+    columns = ["season", "start_zone", "is_member"]
+    routes = zone_trips.groupBy(*columns, "start_name", "end_name").agg(F.count("*").alias("trips"))
+    cubed = routes.cube(*columns).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("level"),
+        F.sum("trips").alias("trips"),
+        F.approx_count_distinct(F.struct("start_name", "end_name"), 0.01).alias("routes_estimate"),
+    )
+    return cubed.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *columns, "trips", "routes_estimate")

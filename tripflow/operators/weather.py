@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import clock_hour, hour_start, seconds_between
+from tripflow.functions.time import clock_hour, hour_start, seconds_of
 from tripflow.session import small_table
 
 
@@ -18,10 +18,6 @@ def _hours(count: int) -> Column:
     return F.expr(f"INTERVAL '{count}' HOUR")
 
 
-def _seconds(ts: Column) -> Column:
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)
-
-
 def hourly_readings(weather_hourly: DataFrame) -> DataFrame:
     """One reading per hour that has any: reading_at, temperature, weather.
 
@@ -83,8 +79,8 @@ def trips_in_rain_spells(rides: DataFrame, spells: DataFrame) -> DataFrame:
 
     rides = rides.where(F.col("end_ts") > F.col("start_ts"))
     moments = rides.select(F.explode(F.array(
-        at("start_ts", starts=F.lit(1), start_seconds=_seconds(F.col("start_ts"))),
-        at("end_ts", ends=F.lit(1), end_seconds=_seconds(F.col("end_ts"))),
+        at("start_ts", starts=F.lit(1), start_seconds=seconds_of(F.col("start_ts"))),
+        at("end_ts", ends=F.lit(1), end_seconds=seconds_of(F.col("end_ts"))),
     )).alias("m")).select("m.*")
     # A ride that starts on the hour isn't under way before it; one that ends on the hour is over by then.
     on_the_hour = F.col("ts") == hour_start(F.col("ts"))
@@ -95,7 +91,7 @@ def trips_in_rain_spells(rides: DataFrame, spells: DataFrame) -> DataFrame:
     both = hourly.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("spell_start", "spell_end")}).unionByName(
         edges.withColumns({c: F.lit(0).cast("long") for c in totals}))
     running = both.select("hour", "spell_start", "spell_end", *[F.sum(c).over(Window.orderBy("hour")).alias(c) for c in totals])
-    seconds = _seconds(F.col("hour"))
+    seconds = seconds_of(F.col("hour"))
     ridden = F.col("starts") * seconds - F.col("start_seconds") - F.col("ends") * seconds + F.col("end_seconds")
     edge = running.where("spell_start is not null").withColumn("ridden", ridden)
     first, last = F.col("hour") == F.col("spell_start"), F.col("hour") == F.col("spell_end")

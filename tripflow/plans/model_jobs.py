@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import features as feature_ops
-from tripflow.operators import metrics, models, sampling, spatial
+from tripflow.operators import metrics, models, ranking, sampling, spatial
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import ENRICHED_SQL
-from tripflow.session import cut_lineage, new_output_dir
+from tripflow.session import cut_lineage, new_output_dir, stored
 
 CLASSIFIER_NAMES = {"tree": "decision_tree_classifier", "forest": "random_forest_classifier"}
 REGRESSOR_NAMES = {"tree": "decision_tree_regressor", "forest": "random_forest_regressor"}
@@ -362,3 +362,18 @@ def zone_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(hit).cast("bigint").alias("correct"),
         (F.sum(hit) / F.count("*")).alias("accuracy"),
     )
+
+
+def rank_destination_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a trip ends at one of its k likeliest stations, learned from all seasons but the latest.
+
+    The ranking of every context and the ten ranked stations of every trip of
+    the latest season are written.
+    """
+    known = TripData(spark, data_dir).enriched.trips.where("start_name is not null and end_name is not null")
+    trips = stored(known.select("trip_id", "season", "start_name", "end_name", "day_of_week", "hour"), "named_trips")
+    latest = trips.agg(F.max("season")).first()[0]
+    tables = ranking.fit_destination_ranking(trips.where(F.col("season") < F.lit(latest)))
+    ranked = stored(ranking.rank_destinations(trips.where(F.col("season") == F.lit(latest)), tables), "ranked_destinations")
+    popular = tables[0].first()
+    return ranking.hit_rates(ranked, popular.stations if popular else [])

@@ -77,6 +77,41 @@ SELECT day, count(*) AS stations, count(*) FILTER (WHERE need > 0) AS stations_s
 FROM needs GROUP BY day"""
 
 
+def station_standing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long returned bikes stand at each station before someone takes them."""
+    data = TripData(spark, data_dir)
+    return planning.station_standing_times(planning.rides(data.scanned), data.stations)
+
+
+STANDING_TIMES_SQL = "WITH " + RIDES_SQL + "," + TYPED_STATIONS_SQL + """,
+listed AS (SELECT DISTINCT season, code, name FROM typed_stations WHERE code IS NOT NULL AND name IS NOT NULL),
+events AS (
+  SELECT season, name, ts, leaves FROM listed JOIN (
+    SELECT season, start_station_code AS code, start_ts AS ts, 1 AS leaves FROM rides UNION ALL
+    SELECT season, end_station_code, end_ts, 0 FROM rides
+  ) USING (season, code) WHERE ts IS NOT NULL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY season, name ORDER BY ts, leaves) AS n FROM events),
+lacking AS (
+  SELECT *, sum(2 * leaves - 1) OVER (PARTITION BY season, name ORDER BY n) AS lack,
+         sum(leaves) OVER (PARTITION BY season, name ORDER BY n) AS left_so_far,
+         sum(1 - leaves) OVER (PARTITION BY season, name ORDER BY n) AS came_so_far
+  FROM numbered
+),
+supplied AS (SELECT *, greatest(0, max(lack) OVER (PARTITION BY season, name ORDER BY n)) AS brought FROM lacking),
+marked AS (SELECT *, brought > coalesce(lag(brought) OVER (PARTITION BY season, name ORDER BY n), 0) AS is_brought FROM supplied),
+stays AS (
+  SELECT a.season, a.name, date_diff('second', a.ts, d.ts) AS sec
+  FROM marked a JOIN marked d ON a.season = d.season AND a.name = d.name AND a.came_so_far = d.left_so_far - d.brought
+  WHERE a.leaves = 0 AND d.leaves = 1 AND NOT d.is_brought
+),
+s AS (SELECT season, name, count(*) AS taken, avg(sec) AS mean_standing_sec, max(sec) AS longest_standing_sec FROM stays GROUP BY 1, 2),
+t AS (SELECT season, name, CAST(sum(1 - leaves) AS BIGINT) AS arrivals, CAST(sum(leaves) AS BIGINT) AS departures,
+             CAST(max(brought) AS BIGINT) AS brought FROM marked GROUP BY 1, 2)
+SELECT t.*, arrivals - coalesce(taken, 0) AS left_over, mean_standing_sec, longest_standing_sec
+FROM t LEFT JOIN s ON s.season = t.season AND s.name = t.name"""
+
+
 def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and their forecast for every hour of the latest season; the model is written."""
     data = TripData(spark, data_dir)

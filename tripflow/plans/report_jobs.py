@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import reports
+from tripflow.operators import reports, spatial
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import ENRICHED_SQL, LOCATED_SQL, TYPED_TRIPS_SQL, WEATHER_SQL
 
@@ -189,3 +189,32 @@ d AS (SELECT season, start_name, CAST(start_ts AS DATE) AS date, start_ts,
 SELECT season, start_name, date, count(*) AS departures, min(start_ts) AS first_departure,
        max(start_ts) AS last_departure, max(gap_sec) / 60.0 AS longest_gap_min
 FROM d GROUP BY 1, 2, 3"""
+
+
+def ridership_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and variety of routes by season, start zone and rider type, with all subtotals."""
+    return reports.ridership_subtotals(TripData(spark, data_dir).zone_trips)
+
+
+def adaptive_destination_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ends in map cells that are small where many trips end."""
+    return spatial.adaptive_grid(TripData(spark, data_dir).located, "end_latitude", "end_longitude")
+
+
+ADAPTIVE_GRID_SQL = "WITH " + LOCATED_SQL + """,
+points AS (
+  SELECT end_latitude AS lat, end_longitude AS lon, count(*) AS n FROM located
+  WHERE end_latitude >= -90 AND end_latitude < 90 AND end_longitude >= -180 AND end_longitude < 180 GROUP BY 1, 2
+),
+levels AS (SELECT unnest(range(21)) AS level),
+cells AS (
+  SELECT level, CAST(floor((lat + 90) / (180 / pow(2, level))) AS BIGINT) AS cell_y,
+         CAST(floor((lon + 180) / (360 / pow(2, level))) AS BIGINT) AS cell_x, CAST(sum(n) AS BIGINT) AS trips
+  FROM points, levels GROUP BY 1, 2, 3
+),
+marked AS (SELECT *, level < 20 AND 100 * trips > (SELECT sum(n) FROM points) AS cut FROM cells)
+SELECT CAST(level AS INTEGER) AS level, cell_y, cell_x, -90 + cell_y * 180 / pow(2, level) AS south, -180 + cell_x * 360 / pow(2, level) AS west,
+       -90 + (cell_y + 1) * 180 / pow(2, level) AS north, -180 + (cell_x + 1) * 360 / pow(2, level) AS east, trips
+FROM marked c
+WHERE NOT cut AND (level = 0 OR EXISTS (
+  SELECT 1 FROM marked p WHERE p.cut AND p.level = c.level - 1 AND p.cell_y = c.cell_y // 2 AND p.cell_x = c.cell_x // 2))"""
