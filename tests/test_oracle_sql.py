@@ -12,6 +12,7 @@ from tripflow.plans import quality_jobs as qa
 from tripflow.plans import report_jobs as rep
 from tripflow.plans import station_jobs as st
 from tripflow.plans import weather_jobs as wj
+from tripflow.streaming import jobs as sj
 from tripflow.testing import diff, duckdb_connection, duckdb_rows, rows_of
 
 CASES = {
@@ -56,6 +57,8 @@ CASES = {
     "peak_bikes_in_use": (pl.peak_bikes_in_use, pl.PEAK_BIKES_SQL),
     "station_standing_times": (pl.station_standing_times, pl.STANDING_TIMES_SQL),
     "adaptive_destination_grid": (rep.adaptive_destination_grid, rep.ADAPTIVE_GRID_SQL),
+    "refresh_route_counts": (ing.refresh_route_counts, ing.ROUTE_COUNTS_SQL),
+    "stream_station_busy_spells": (sj.stream_station_busy_spells, sj.BUSY_SPELLS_SQL),
     "attach_latest_weather": (wj.attach_latest_weather, wj.LATEST_WEATHER_SQL),
     "trips_in_rain_spells": (wj.trips_in_rain_spells, wj.RAIN_SPELLS_SQL),
 }

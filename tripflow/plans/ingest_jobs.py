@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import DAY_HOUR_PERIOD, FEATURE_HOUR_PERIOD, calendar_parts, cyclical
 from tripflow.operators import ids, joins, ordering
-from tripflow.plans import enrich
+from tripflow.plans import enrich, route_counts
 from tripflow.plans.context import TripData
 from tripflow.plans.sql_views import (
     LOCATED_SQL,
@@ -23,7 +23,7 @@ from tripflow.plans.sql_views import (
 )
 from tripflow.operators.ingest import typed_stations as typed_station_rows
 from tripflow.operators.ingest import typed_trips as typed_trip_rows
-from tripflow.session import bounded_broadcast, new_output_dir, stored
+from tripflow.session import bounded_broadcast, new_output_dir, small_table, stored
 from tripflow.sources import csv_contents, listing
 
 
@@ -204,6 +204,22 @@ def refresh_enriched_trips_month(spark: SparkSession, data_dir: str) -> DataFram
     return refresh.current_table(spark, table)
 
 
+def refresh_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip files in two parts, the later one first, reload the newest file, and return the route counts."""
+    data = TripData(spark, data_dir)
+    stations, table = small_table(data.stations), new_output_dir(spark, "route_counts")
+    files = sorted(r[0] for r in data.raw.trip_records.select("source_file").distinct().collect())
+    half = len(files) // 2
+    for part in (files[half:], files[:half], files[-1:]):
+        if part:
+            route_counts.refresh_route_counts(data.raw.trip_records, stations, table, part)
+    return route_counts.route_counts(spark, table)
+
+
+ROUTE_COUNTS_SQL = "WITH " + LOCATED_SQL + """
+SELECT season, start_name, end_name, count(*) AS trips FROM located GROUP BY 1, 2, 3"""
+
+
 def locate_exported_trips(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Located trips of CSV files given whole, and the records that were left out.
 

@@ -11,10 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans.context import TripData
+from tripflow.plans.planning_jobs import RIDES_SQL
+from tripflow.plans.sql_views import TYPED_STATIONS_SQL
 from tripflow.plans.model_jobs import fit_zone_classifier, save_model
 from tripflow.session import cut_lineage, new_output_dir
 from tripflow.sources.tables import TRIP_RECORDS
-from tripflow.streaming import ingest, monitoring, scoring
+from tripflow.streaming import busy_spells, ingest, monitoring, scoring
 from tripflow.streaming.sources import table_glob, trip_line_stream
 
 
@@ -57,3 +59,25 @@ def stream_score_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     query.awaitTermination()
     return scoring.predictions_table(spark, out)
 
+
+def stream_station_busy_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Spells of quick departures per station, kept current as trip lines stream in."""
+    out = output_dir or new_output_dir(spark, "stream_busy_spells")
+    busy_spells.start_busy_spells_stream(_lines(spark, data_dir), TripData(spark, data_dir).stations, out).awaitTermination()
+    busy_spells.compact_busy_spells(spark, out)
+    return busy_spells.busy_spells_table(spark, out)
+
+
+BUSY_SPELLS_SQL = "WITH " + RIDES_SQL + "," + TYPED_STATIONS_SQL + """,
+listed AS (SELECT DISTINCT season, code, name FROM typed_stations WHERE name IS NOT NULL),
+departures AS (
+  SELECT r.season, name, start_ts FROM rides r JOIN listed l ON l.season = r.season AND l.code = r.start_station_code
+  WHERE start_ts IS NOT NULL
+),
+marked AS (
+  SELECT *, coalesce(start_ts > lag(start_ts) OVER (PARTITION BY season, name ORDER BY start_ts) + INTERVAL 15 MINUTE, true) AS opens
+  FROM departures
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY season, name ORDER BY start_ts) AS spell FROM marked)
+SELECT season, name, min(start_ts) AS spell_start, max(start_ts) AS spell_end, count(*) AS departures
+FROM numbered GROUP BY season, name, spell HAVING count(*) >= 3"""

@@ -53,23 +53,26 @@ def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> Dat
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
     try:
         snaps = spark.read.parquet(f"{folder}/snapshots")
     except AnalysisException:
         return None  # not compacted yet
     # Only the partition column is read: one value per snapshot folder.
-    return snaps.agg(F.max("upto")).first()[0]
+    return (snaps if before is None else snaps.where(F.col("upto") < before)).agg(F.max("upto")).first()[0]
 
 
-def current_values(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
+def current_values(spark: SparkSession, folder: str, keys: list[str], values: list[str], before: int | None = None) -> DataFrame:
     """Current values of an update log kept under ``folder``.
 
     Reads the latest snapshot (if any) and only the update batches after it,
-    so the cost of a read does not grow with the number of batches.
+    so the cost of a read does not grow with the number of batches.  With
+    ``before`` the values are those before that batch.
     """
     updates = read_batches(spark, f"{folder}/updates")
-    upto = _latest_snapshot(spark, folder)
+    if before is not None:
+        updates = updates.where(F.col("batch_id") < before)
+    upto = _latest_snapshot(spark, folder, before)
     if upto is None:
         return latest_values(updates, keys, values)
     snap = spark.read.parquet(f"{folder}/snapshots").where(F.col("upto") == upto).select(
