@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import catalogue, quality, reports, spatial, zones
+from tripflow.operators import catalogue, communities, quality, reports, spatial, zones
 from tripflow.plans.context import TripData
+from tripflow.plans.planning_jobs import RIDES_SQL
 from tripflow.plans.sql_views import LOCATED_SQL, TYPED_STATIONS_SQL, TYPED_TRIPS_SQL
 from tripflow.session import new_output_dir, stored
 
@@ -144,6 +145,23 @@ SELECT station, list_sort(list(DISTINCT name)) AS spellings,
 FROM k LEFT JOIN p USING (station) LEFT JOIN d USING (station) LEFT JOIN a USING (station) GROUP BY station"""
 
 
+def travel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the trips between them; the community table is written."""
+    data = TripData(spark, data_dir)
+    links = communities.station_links(quality.dedupe_trip_records(data.scanned), data.stations)
+    return stored(communities.travel_communities(links), "travel_communities")
+
+
+#: Stations and their trips; how they are grouped has no fixed answer.
+LINKED_STATIONS_SQL = "WITH " + RIDES_SQL + "," + TYPED_STATIONS_SQL + """,
+c AS (SELECT DISTINCT season, code, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS station
+      FROM typed_stations WHERE name IS NOT NULL AND code IS NOT NULL),
+p AS (SELECT a.station AS x, b.station AS y FROM distinct_trips d
+      JOIN c a ON a.season = d.season AND a.code = d.start_station_code
+      JOIN c b ON b.season = d.season AND b.code = d.end_station_code WHERE a.station <> b.station)
+SELECT station, count(*) AS trips FROM (SELECT x AS station FROM p UNION ALL SELECT y FROM p) GROUP BY 1"""
+
+
 def station_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations added and removed per season and the trips that start at the new ones."""
     data = TripData(spark, data_dir)
