@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripflow.plans.ingest_jobs import locate_exported_trips
-from tripflow.sources.csv_contents import csv_records
+from tripflow.sources.csv_contents import csv_records, export_blocks, read_records, record_blocks
 
 STATIONS = 'name,code,longitude,latitude\r\n"Côte, ""Nord""\nSud",1,-73.5,45.5\r\n\r\nParc,2,x,45.6\r\nParc,2\r\n'
 TRIPS = (
@@ -49,3 +50,27 @@ def test_exports_become_located_trips(spark):
 def test_an_unexpected_column_stops_the_job(spark):
     with pytest.raises(ValueError, match="OD_2014-05_01.csv"):
         locate_exported_trips(_exports(spark, TRIPS.replace("is_member", "member")))
+
+
+@pytest.mark.parametrize("most", [1, 40, 1 << 20])
+def test_blocks_hold_all_records(most):
+    for text in (TRIPS, STATIONS, "", "\n\n", "a,b", 'a,b\r\n\r\n"1\n\n2",3\n""\n,\n\n4,5'):
+        header, *records = list(csv_records(text)) or [[]]
+        found = []
+        for first_line, own_header, part in record_blocks(text, most):
+            assert own_header == header and first_line == len(found) + 2
+            found += csv_records(part)
+        assert found == records
+
+
+def test_many_tasks_parse_one_delivery(spark, monkeypatch):
+    monkeypatch.setattr("tripflow.sources.csv_contents.record_blocks", lambda text: record_blocks(text, 1_000))
+    trips = TRIPS + "\n" + "\n".join(TRIPS.splitlines()[1] for _ in range(500))
+    blocks = export_blocks(_exports(spark, trips).coalesce(1))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = {r.task for r in read_records(blocks, []).where("source_file like '%OD_2014%'").select(F.spark_partition_id().alias("task")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(tasks) > 4

@@ -164,3 +164,10 @@ def test_export_round_trip_gives_the_same_enriched_trips(spark, small_dir):
 
     assert from_csv.count() > 0
     assert rows_of(from_csv) == rows_of(from_tables)
+
+
+def test_a_folder_is_read_once(spark):
+    raw = csv_files.read_data_folder(spark, make_folder())
+    for table in (raw.trip_records, raw.station_listings, raw.weather_hourly, raw.source_files):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan parquet" in plan and "FileScan text" not in plan

@@ -228,10 +228,11 @@ def locate_exported_trips(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     fewer fields than their header are left out; repeated ones stay.  Both
     results are written to tables first.
     """
-    files = stored(csv_contents.with_headers(exports), "export_listing")
+    blocks = stored(csv_contents.export_blocks(exports), "export_blocks")
+    files = stored(csv_contents.with_headers(blocks), "export_listing")
     listing.require_valid_headers(files)
-    kinds = bounded_broadcast(listing.scan_seasons(files).select("file_path", "kind"))
-    by_kind = exports.join(kinds, "file_path")
+    kinds = bounded_broadcast(listing.scan_seasons(files).select(F.col("file_path").alias("source_file"), "kind"))
+    by_kind = blocks.join(kinds, "source_file")
 
     def records(kind: str, columns: list[str]) -> DataFrame:
         return stored(csv_contents.read_records(by_kind.where(F.col("kind") == kind), columns), f"{kind}_records")
