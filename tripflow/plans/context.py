@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import ingest, joins, zones
 from tripflow.plans import enrich
-from tripflow.session import cut_lineage, stored
+from tripflow.session import cut_lineage, small_table, stored
 from tripflow.sources.tables import RawTables, load_raw_tables
 
 FEATURE_COLUMNS = ["month", "day_of_week", "hour", "hour_sin", "hour_cos", "temperature"]
@@ -80,7 +80,7 @@ class TripData:
 
     @cached_property
     def zones(self) -> DataFrame:
-        return cut_lineage(zones.build_station_zones(self.enriched.catalogue))
+        return cut_lineage(zones.build_station_zones(small_table(self.enriched.catalogue).df))
 
     @cached_property
     def zone_trips(self) -> DataFrame:
