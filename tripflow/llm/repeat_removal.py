@@ -3,8 +3,8 @@
 Texts are cut into runs of windows that share an anchor.  Equal runs collapse
 to one form, and the forms of an anchor go into one enhanced suffix array,
 whose common-prefix intervals give the maximal repeats with all occurrences.
-An anchor with very many forms would not fit one task; its windows are counted
-by a distributed aggregation instead, with the same result.
+The forms of an anchor that has very many are split into smaller groups first,
+by more of the bytes around it.
 """
 
 from __future__ import annotations
@@ -60,22 +60,68 @@ def _repeats_by_suffix_array(forms: DataFrame, arrays: int, window: int) -> Data
     return spread.groupBy("array").applyInArrow(search, OCCURRENCE_SCHEMA)
 
 
-def _repeats_by_counting(forms: DataFrame, window: int) -> DataFrame:
-    """Windows of crowded anchors that occur again, each as a repeat of its own."""
+def _narrowed(forms: DataFrame, window: int) -> DataFrame:
+    """Split each group of forms in two by what else their windows have in common.
+
+    All windows of a group hold its ``core``.  A longer one has at least half of
+    the other bytes before the core or at least half after it, so two equal
+    windows meet again under one of two longer cores.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, versions, start = (batch[c].to_numpy(zero_copy_only=False) for c in (*KEY, "start"))
-            for k, piece in enumerate(batch["piece"].to_pylist()):
+            rows = []
+            for row in batch.to_pylist():
+                begin, end, size = row["core_at"], row["core_at"] + len(row["core"]), len(row["piece"])
+                half = (window - len(row["core"]) + 1) // 2
+                for first, last in ((begin - half, end), (begin, end + window - len(row["core"]) - half + 1)):
+                    last = min(last, first + window)
+                    if first >= 0 and last <= size:
+                        rows.append(row | {"core_at": first, "core": row["piece"][first:last]})
+            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+
+    return forms.mapInArrow(split, forms.schema)
+
+
+def _with_core(forms: DataFrame, window: int) -> DataFrame:
+    """Add the forms' anchor bytes and where they stand."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, cores = [], []
+            for anchor, piece in zip(batch["anchor"].to_pylist(), batch["piece"].to_pylist()):
                 data = np.frombuffer(piece, dtype=np.uint8)
-                hashes = SpanHashes(TextSlice(0, data, np.array([0, len(data)])).byte_values()).all_of(window)
-                n = len(hashes)
-                columns = [np.full(n, ids[k]), np.full(n, versions[k]), np.arange(start[k], start[k] + n, dtype=np.int32), hashes.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*KEY, "start", "repeat"])
+                grams = SpanHashes(TextSlice(0, data, np.array([0, len(data)])).byte_values()).all_of(ANCHOR_BYTES)
+                # The last one that the first window holds is the one that all windows share.
+                places.append(int(np.flatnonzero(grams[: window - ANCHOR_BYTES + 1].view(np.int64) == anchor)[-1]))
+                cores.append(piece[places[-1] : places[-1] + ANCHOR_BYTES])
+            own = [batch[c] for c in (*KEY, "start", "piece")]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(places, pa.int32()), pa.array(cores, pa.binary())], names=[*KEY, "start", "piece", "core_at", "core"])
+
+    return forms.mapInArrow(find, "id long, version long, start int, piece binary, core_at int, core binary")
+
 
-    windows = forms.mapInArrow(split, "id long, version long, start int, repeat long")
-    again = windows.groupBy("repeat").agg(F.count("*").alias("seen")).where("seen > 1").select("repeat")
-    return windows.join(again, "repeat").select(*KEY, "start", "repeat", F.lit(window).alias("length"))
+def _repeats_of_crowded(forms: DataFrame, window: int) -> DataFrame:
+    """Repeats among forms whose anchor has too many of them for one suffix array.
+
+    Their groups are split until they are small, or until all forms of a group
+    share a whole window, which then is a repeat as it stands.
+    """
+    crowded, found = _with_core(forms, window), None
+    while True:
+        crowded = stored(_narrowed(crowded, window), "narrowed-forms")
+        sizes = stored(crowded.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "narrowed-groups")
+        few, many = sizes.where(F.col("forms") <= FORMS_PER_ANCHOR).select("core"), sizes.where(F.col("forms") > FORMS_PER_ANCHOR).select("core")
+        pieces = crowded.join(join_side(few, F.lit(8)), "core").select(*KEY, "start", F.xxhash64("core").alias("anchor"), "piece")
+        pieces = stored(pieces, "narrowed-pieces")
+        repeats = _repeats_by_suffix_array(pieces, max(1, pieces.count() // FORMS_PER_ARRAY), window)
+        crowded = stored(crowded.join(join_side(many, F.lit(8)), "core").select(*crowded.columns), "crowded-forms")
+        whole = crowded.where(F.length("core") == window)
+        repeats = repeats.unionByName(whole.select(*KEY, (F.col("start") + F.col("core_at")).alias("start"), F.xxhash64("core").alias("repeat"), F.lit(window).alias("length")))
+        found = repeats if found is None else found.unionByName(repeats)
+        crowded = crowded.where(F.length("core") < window)
+        if crowded.isEmpty():
+            return found
 
 
 def repeat_occurrences(texts: DataFrame, window: int) -> DataFrame:
@@ -97,8 +143,10 @@ def repeat_occurrences(texts: DataFrame, window: int) -> DataFrame:
     pieces = stored(_forms_with_bytes(with_spans(texts, differing, "inner"), window), "differing-runs")
     arrays = max(1, pieces.count() // FORMS_PER_ARRAY)
     few = _repeats_by_suffix_array(pieces.join(join_side(crowded), "anchor", "left_anti"), arrays, window)
-    many = _repeats_by_counting(pieces.join(join_side(crowded), "anchor", "left_semi").select(*KEY, "start", "piece"), window)
-    return whole.unionByName(few).unionByName(many)
+    found = whole.unionByName(few)
+    if crowded.isEmpty():
+        return found
+    return found.unionByName(_repeats_of_crowded(pieces.join(join_side(crowded), "anchor", "left_semi"), window))
 
 
 def remove_repeats(documents: DataFrame, window: int = REPEAT_BYTES) -> DataFrame:

@@ -148,6 +148,8 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int
     windows, as those have different occurrences of the gram.
     """
     none = np.zeros(0, dtype=np.int64)
+    if len(values) > int(_POSITION):
+        raise ValueError(f"a text of {len(values)} parts is too long; the limit is {int(_POSITION)}")
     row, at = windows_in_rows(bounds, window)
     if not len(row):
         return Runs(none, none, none, none, none)
