@@ -1,5 +1,6 @@
 """Chat formatting and metric search on small made-up rows."""
 
+import math
 import random
 
 import pytest
@@ -60,3 +61,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
 
 def math_floor(x: float) -> int:
     return int(x * 1024 // 1)
+
+
+def test_large_components_keep_their_order(spark):
+    rows = [(0, [1.0, 0.5]), (1, [200_000.0, 0.0]), (2, [300_000.0, 0.0]), (3, [1e6, -1.5e6]), (4, [300_000.0, 0.001])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    score = lambda v: sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(rows[0][1], v))
+    assert [(r.vec_id, r.score) for r in found] == sorted(((k, score(v)) for k, v in rows[1:]), key=lambda x: (-x[1], x[0]))
+    with pytest.raises(Exception, match="too large to score"):
+        top_products(spark.createDataFrame([(7, [1e9])], "vec_id long, embedding array<double>"), F.lit(True)).collect()

@@ -156,3 +156,32 @@ def test_shards_are_equal_and_gapless(documents, empty):
     assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(sorted(r.slot for r in sharded if r.shard == s) == list(range(n)) for s, n in sizes.items())
     assert shard_rows(empty, ["source"]).count() == 0
+
+
+def test_a_rare_kind_of_document_is_still_rejected(spark, monkeypatch):
+    monkeypatch.setattr(quality_cotraining, "LABELLED_DOCUMENTS", 200)
+    monkeypatch.setattr(quality_cotraining, "UNLABELLED_DOCUMENTS", 200)
+    monkeypatch.setattr(quality_cotraining, "LEAST_OF_KIND", 50)
+    pick = random.Random(8)
+    good, bad = [f"word{k}" for k in range(200)], [f"junk{k}" for k in range(20)]
+    rows = [(k, " ".join(pick.choices(bad if k % 2000 == 7 else good, k=60)), "web", "en", 400) for k in range(40_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(k, int(k % 2000 != 7), 0) for k in range(40_000)], "doc_id long, quality int, toxic int")
+    rejected = {r.doc_id for r in score_quality(documents, labels).where("not accepted").collect()}
+    assert rejected == set(range(7, 40_000, 2000))
+    with pytest.raises(ValueError, match="two good and two bad"):
+        score_quality(documents, labels.where("quality = 1"))
+
+
+def test_shards_order_text_by_whole_values(spark):
+    names = [f"https://example.org/{k}" for k in range(4)]
+    rows = spark.createDataFrame([(k, names[k % 4]) for k in range(400)], "doc_id long, source string")
+    shards = {}
+    for r in shard_rows(rows, ["source"], shards=4).collect():
+        shards.setdefault(r.shard, set()).add(r.source)
+    assert sorted(map(sorted, shards.values())) == [[n] for n in names]
+    uneven = [None] * 50 + ["a"] * 200 + ["b" * 70_000] + ["b" * 70_000 + "c"] * 49
+    rows = spark.createDataFrame([(k, n) for k, n in enumerate(uneven)], "doc_id long, source string")
+    ends = [[r.source or "" for r in shard_rows(rows, ["source"], shards=6).where(F.col("shard") == k).collect()] for k in range(6)]
+    assert [len(e) for e in ends] == [50] * 6
+    assert set(ends[0]) == {""} and all(set(e) == {"a"} for e in ends[1:5]) and "a" not in ends[5]

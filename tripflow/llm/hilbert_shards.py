@@ -64,12 +64,38 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     return F.aggregate(levels, start, step, lambda state: state["index"])
 
 
-def _ordered_code(rows: DataFrame, name: str) -> Column:
-    """A number that sorts like the column; text counts by its first seven bytes, null as least."""
-    column = F.col(name)
-    if dict(rows.dtypes)[name] == "string":
-        column = F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0"), 16, 10)
-    return F.coalesce(column.cast("double"), F.lit(-1.0))
+def _text_cuts(rows: DataFrame, name: str, ranges: int) -> list[str | None]:
+    """The values that cut a text column into ranges of about equal row counts; null comes first.
+
+    Whole values are compared.  They are counted first, so a common one is one row.
+    """
+    values = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    placed = values.repartitionByRange("value").sortWithinPartitions("value").withColumn("place in order", F.monotonically_increasing_id())
+    placed = stored(placed, "ordered-values").withColumn("part of order", F.shiftright("place in order", _ROWS_PER_PARTITION))
+    in_part = Window.partitionBy("part of order").orderBy("place in order")
+    running = placed.withColumn("up to", F.sum("rows").over(in_part))
+    parts = placed.groupBy("part of order").agg(F.sum("rows").alias("rows of part"))
+    earlier = Window.orderBy("part of order").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(parts.withColumn("before", F.coalesce(F.sum("rows of part").over(earlier), F.lit(0))), "value-offsets")
+    total = offsets.agg(F.sum("rows of part")).first()[0] or 0
+    end = (F.col("up to") + F.col("before")) * ranges
+    crossing = running.join(F.broadcast(offsets), "part of order").where(
+        F.floor(end / F.lit(max(1, total))) > F.floor((end - F.col("rows") * ranges) / F.lit(max(1, total))))
+    return [r.value for r in crossing.orderBy("place in order").select("value").collect()][: ranges - 1]
+
+
+def _quantised(rows: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
+    """Each dimension as the number of its range, of 2 ** bits with about equal row counts; null is in the first."""
+    texts = [name for name, kind in rows.dtypes if name in dimensions and kind == "string"]
+    parts = [k / (1 << bits) for k in range(1, 1 << bits)]
+    code = lambda name: F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
+    numbers = [name for name in dimensions if name not in texts]
+    cuts = rows.agg(F.count("*"), *[F.percentile_approx(code(name), parts, 10_000).alias(f"c{k}") for k, name in enumerate(numbers)]).first()[1:]
+    above = {name: [code(name) > F.lit(cut) for cut in sorted(set(limits or []))] for name, limits in zip(numbers, cuts)}
+    for name in texts:
+        value = F.col(name)
+        above[name] = [value.isNotNull() if cut is None else F.coalesce(value > F.lit(cut), F.lit(False)) for cut in _text_cuts(rows, name, 1 << bits)]
+    return [sum((higher.cast("int") for higher in above[name]), F.lit(0)) for name in dimensions]
 
 
 def shard_rows(rows: DataFrame, dimensions: list[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
@@ -81,12 +107,9 @@ def shard_rows(rows: DataFrame, dimensions: list[str], shards: int = SHARDS, bit
     gives an empty result.
     """
     rows = rows.drop("shard", "slot")
-    codes = {name: _ordered_code(rows, name) for name in dimensions}
-    parts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(c, parts, 10_000).alias(f"c{k}") for k, c in enumerate(codes.values())]).first()
-    ranges = [sum(((c > F.lit(cut)).cast("int") for cut in sorted(set(limits or []))), F.lit(0)) for c, limits in zip(codes.values(), cuts)]
     keys = ["curve index", "row hash"]
-    placed = rows.withColumns(dict(zip(keys, (hilbert_index(ranges, bits), F.xxhash64(*rows.columns)))))
+    index = hilbert_index(_quantised(rows, dimensions, bits), bits)
+    placed = rows.withColumns(dict(zip(keys, (index, F.xxhash64(*rows.columns)))))
     placed = placed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
     placed = stored(placed.withColumn("place in order", F.monotonically_increasing_id()), "curve-order")
 

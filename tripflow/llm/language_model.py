@@ -30,6 +30,8 @@ BIGRAM_WEIGHT = 0.1
 WORDS_PER_PASS = 10_000_000
 #: Text from which one task merges n-gram counts.
 BYTES_PER_BUCKET = 16 << 20
+#: Ranges that such a merged one is cut into: rows of many megabytes would bloat the executors' heaps.
+PIECES = 16
 #: Tokens that a task counts at once before it passes their sums on.
 TOKENS_PER_COUNT = 2_000_000
 _SCORING_BYTES = 1 << 20
@@ -80,16 +82,17 @@ def _binary(values: np.ndarray) -> pa.Array:
 
 
 def count_grams(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all words (n = 1) and bigrams (n = 2), in ``buckets`` ranges of their hashes, a power of two from 2 on.
+    """Counts of all words (n = 1) and bigrams (n = 2), in ``buckets`` ranges of their hashes, a power of two from 2 * PIECES on.
 
     A row packs a range: ``grams`` holds sorted 64-bit hashes, ``counts`` their
     counts.  Tasks add up their own counts first, so common n-grams cost little.
     """
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
+    merged = buckets // PIECES
+    shift, fine_shift = (np.uint64(65 - count.bit_length()) for count in (merged, buckets))
 
     def packed(n: int, grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
-        at = np.searchsorted(grams >> shift, np.arange(buckets + 1))
-        for b in range(buckets):
+        at = np.searchsorted(grams >> shift, np.arange(merged + 1))
+        for b in range(merged):
             if at[b] < at[b + 1]:
                 yield n, b, grams[at[b] : at[b + 1]].tobytes(), counts[at[b] : at[b + 1]].astype(np.uint32).tobytes()
 
@@ -106,9 +109,13 @@ def count_grams(texts: DataFrame, buckets: int) -> DataFrame:
         grams, counts = grams[order], counts[order]
         first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
         counts = np.add.reduceat(counts, first, dtype=np.int64)
-        entries = int(np.searchsorted(LEVELS, counts, side="right").sum())
-        key = {name: [group[name][0].as_py()] for name in ("n", "bucket")}
-        return pa.table({**key, "grams": _binary(grams[first]), "counts": _binary(counts), "distinct": [len(first)], "total": [int(counts.sum())], "entries": [entries]})
+        entries = np.searchsorted(LEVELS, counts, side="right")
+        grams = grams[first]
+        bucket, start = np.unique(grams >> fine_shift, return_index=True)
+        bounds = np.append(start, len(grams))
+        sums = [np.diff(bounds), np.add.reduceat(counts, start), np.add.reduceat(entries, start)]
+        columns = [np.full(len(bucket), group["n"][0].as_py()), bucket.astype(np.int64), _binaries(grams, bounds), _binaries(counts, bounds), *sums]
+        return pa.table([pa.array(c) for c in columns], names=["n", "bucket", "grams", "counts", "distinct", "total", "entries"])
 
     schema = pa.schema([("n", pa.int64()), ("bucket", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
     partial = texts.select("text").mapInArrow(count, "n long, bucket long, grams binary, counts binary")
@@ -325,7 +332,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 << max(1, (size // BYTES_PER_BUCKET).bit_length())
+    buckets = PIECES << max(1, (size // BYTES_PER_BUCKET).bit_length())
     counts = stored(count_grams(texts.where("not held_out"), buckets), "gram-counts")
     words = counts.where("n = 1")
     total, distinct = words.agg(F.sum("total"), F.sum("distinct")).first()

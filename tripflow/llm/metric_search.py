@@ -24,17 +24,22 @@ TREE_VECTORS, PAGE_VECTORS, FANOUT = 4096, 64, 16
 PIVOTS = 64
 #: Queries that are broadcast at a time; more take more passes over the trees.
 QUERIES_PER_PASS = 20_000
-#: Larger components are cut to this, so that scores fit 64 bits.
-_LARGEST = 1 << 27
+#: No squared length may exceed this, so that all components fit 32 bits and all scores 64.
+_LARGEST_SQUARE = float(1 << 62)
 _TREE_SCHEMA = "dims int, ids binary, vectors binary, to_routing binary, nodes binary"
 
 
 def scaled(vectors: DataFrame) -> DataFrame:
-    """vec_id and the components as floor(1024 * x), of rows whose components are all finite numbers."""
+    """vec_id and the components as floor(1024 * x), of rows whose components are all finite numbers.
+
+    Vectors so long that a score might not fit 64 bits are an error.
+    """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    component = lambda x: F.greatest(F.lit(-_LARGEST), F.least(F.lit(_LARGEST), F.floor(x.cast("double") * 1024))).cast("int")
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x.cast("double") * 1024) + 1, F.lit(2)))
+    too_long = F.raise_error(F.concat(F.lit("the components of a vector are too large to score: vec_id "), F.col("vec_id").cast("string")))
+    vector = F.when(square < _LARGEST_SQUARE, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("int"))).otherwise(too_long.cast("array<int>"))
     found = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-    return found.select(F.col("vec_id").cast("long"), F.transform("embedding", component).alias("vector"))
+    return found.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -107,18 +112,21 @@ def search_tree(tree: tuple, query_id: int, query: np.ndarray, top: TopScores) -
     """Visit nodes by their best possible score until none can beat the k-th found."""
     ids, vectors, to_routing, nodes = tree
     norm = float(np.sqrt((query.astype(np.float64) ** 2).sum())) * (1 + 1e-9)
-    own = float(vectors[int(nodes[0, 0])] @ query)
+    root = vectors[int(nodes[0, 0])]
+    own = float(root @ query)
+    # Scores are whole numbers; bounds are rounded, the more so the longer the vectors.
+    slack = 0.5 + 1e-12 * norm * (float(np.sqrt((root.astype(np.float64) ** 2).sum())) + nodes[0, 1])
     waiting = [(-(own + norm * nodes[0, 1]), 0, own)]
-    while waiting and -waiting[0][0] >= top.least - 0.5:
+    while waiting and -waiting[0][0] >= top.least - slack:
         _, at, own = heapq.heappop(waiting)
         low, high, child, last = nodes[at, 3:].astype(np.int64).tolist()
         if child == last:
-            near = low + np.flatnonzero(own + norm * to_routing[low:high] >= top.least - 0.5)
+            near = low + np.flatnonzero(own + norm * to_routing[low:high] >= top.least - slack)
             near = near[ids[near] != query_id]
             top.add(vectors[near] @ query, ids[near])
             continue
         children = nodes[child:last]
-        open_ = np.flatnonzero(own + norm * (children[:, 2] + children[:, 1]) >= top.least - 0.5)
+        open_ = np.flatnonzero(own + norm * (children[:, 2] + children[:, 1]) >= top.least - slack)
         products = (vectors[children[open_, 0].astype(np.int64)] @ query).astype(np.float64)
         for k, product in zip(open_.tolist(), products.tolist()):
             heapq.heappush(waiting, (-(product + norm * children[k, 1]), child + k, product))
@@ -155,7 +163,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
 
     ``vectors`` has vec_id and embedding.  Components count as floor(1024 * x).
     Rows that are null, or hold a null or non-finite component, take no part; a
-    shorter vector ends in zeros.  Returns query_id, rank (from 1), vec_id and
+    shorter vector ends in zeros.  Rows that share a vec_id are vectors of their own,
+    none of which is found for a query of that id.  Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id.
     """
     points = stored(scaled(vectors), "scaled-vectors")

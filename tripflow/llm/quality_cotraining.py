@@ -22,6 +22,8 @@ from tripflow.llm.textscan import text_slices
 
 #: About as many documents with and without a label, at most, teach the classifiers.
 LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 10_000, 15_000
+#: Good and bad documents each have at least about as many in the sample, or all that there are.
+LEAST_OF_KIND = 1_000
 #: One in so many labelled documents of each kind is kept for the calibration.
 CALIBRATION_STEP = 5
 ROUNDS = 2
@@ -71,17 +73,20 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 columns += [batch[name].slice(part.first_row, n) for name in ("label", "place")]
                 yield pa.RecordBatch.from_arrays(columns, names=["text", "metadata", "label", "place"])
 
-    def drawn(most: int, count: int) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(min(1.0, most / max(1, count)) * (1 << 40))
+    def drawn(share: float) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(min(1.0, share) * (1 << 40))
 
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
     labels = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("label"))
     documents = documents.select(F.col("doc_id").cast("long"), *_COLUMNS).where("doc_id is not null")
     labels = stored(labels, "quality-labels")
-    total, labelled = documents.select("doc_id").join(join_side(labels.withColumn("known", F.lit(1))), "doc_id", "left").agg(F.count("*"), F.count("known")).first()
     # Only labels of documents that exist count towards the bound, so absent ones can't crowd them out.
-    taken = join_side(labels.where(drawn(LABELLED_DOCUMENTS, labelled)))
-    others = documents.where(drawn(UNLABELLED_DOCUMENTS, total - labelled)).join(join_side(labels), "doc_id", "left_anti")
+    known = documents.select("doc_id").join(join_side(labels), "doc_id", "left")
+    total, labelled, good_ones = known.agg(F.count("*"), F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    share = LABELLED_DOCUMENTS / max(1, labelled)
+    of_kind = [drawn(max(share, LEAST_OF_KIND / max(1, count))) for count in (good_ones, labelled - good_ones)]
+    taken = join_side(labels.where(F.when(F.col("label") == 1, of_kind[0]).otherwise(of_kind[1])))
+    others = documents.where(drawn(UNLABELLED_DOCUMENTS / max(1, total - labelled))).join(join_side(labels), "doc_id", "left_anti")
     rows = documents.join(taken, "doc_id").unionByName(others.withColumn("label", F.lit(None).cast("double")))
     place = F.xxhash64("doc_id", F.lit("calibration")).alias("place")
     return rows.select("doc_id", *_COLUMNS, "label", place).mapInArrow(scan, "text array<int>, metadata array<int>, label double, place long")
@@ -99,15 +104,18 @@ def _kept_for_calibration(label: np.ndarray, place: np.ndarray) -> np.ndarray:
 def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Co-train on bounded samples of labelled and of other documents.
 
-    A document is good if its quality is 1 and it isn't toxic.  Without two
-    labelled documents of each kind there is no model.
+    A document is good if its quality is 1 and it isn't toxic.  Without any
+    labelled document there is no model.  Labels that leave fewer than two good
+    or two bad documents are an error, as a model would accept or reject everything.
     """
     sample = _sample(documents, labels).toArrow()
     label = sample["label"].to_numpy().astype(np.float64)
     labelled, held = ~np.isnan(label), _kept_for_calibration(label, sample["place"].to_numpy())
     taught = labelled & ~held
-    if any(len(np.unique(label[part])) < 2 for part in (taught, held)):
+    if not labelled.any():
         return None
+    if any(len(np.unique(label[part])) < 2 for part in (taught, held)):
+        raise ValueError("the labels need at least two good and two bad documents")
     rows = {view: FeatureRows.of(sample[view]) for view in _VIEWS}
     known = {view: np.where(taught, label, np.nan) for view in _VIEWS}
     weights, stale = {}, set(_VIEWS)
