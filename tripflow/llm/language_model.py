@@ -85,7 +85,7 @@ def count_grams(texts: DataFrame, buckets: int) -> DataFrame:
     """Counts of all words (n = 1) and bigrams (n = 2), in ``buckets`` ranges of their hashes, a power of two from 2 * PIECES on.
 
     A row packs a range: ``grams`` holds sorted 64-bit hashes, ``counts`` their
-    counts.  Tasks add up their own counts first, so common n-grams cost little.
+    counts, ``bits`` the range's segment of the filter.  Tasks add up their own counts first, so common n-grams cost little.
     """
     merged = buckets // PIECES
     shift, fine_shift = (np.uint64(65 - count.bit_length()) for count in (merged, buckets))
@@ -114,12 +114,13 @@ def count_grams(texts: DataFrame, buckets: int) -> DataFrame:
         bucket, start = np.unique(grams >> fine_shift, return_index=True)
         bounds = np.append(start, len(grams))
         sums = [np.diff(bounds), np.add.reduceat(counts, start), np.add.reduceat(entries, start)]
-        columns = [np.full(len(bucket), group["n"][0].as_py()), bucket.astype(np.int64), _binaries(grams, bounds), _binaries(counts, bounds), *sums]
-        return pa.table([pa.array(c) for c in columns], names=["n", "bucket", "grams", "counts", "distinct", "total", "entries"])
+        bits = [_segment(grams[a:b], entries[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+        columns = [np.full(len(bucket), group["n"][0].as_py()), bucket.astype(np.int64), _binaries(grams, bounds), _binaries(counts, bounds), *sums, bits]
+        return pa.table([pa.array(c) for c in columns], names=["n", "bucket", "grams", "counts", "distinct", "total", "entries", "bits"])
 
     schema = pa.schema([("n", pa.int64()), ("bucket", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
     partial = texts.select("text").mapInArrow(count, "n long, bucket long, grams binary, counts binary")
-    return partial.groupBy("n", "bucket").applyInArrow(merge, "n long, bucket long, grams binary, counts binary, distinct long, total long, entries long")
+    return partial.groupBy("n", "bucket").applyInArrow(merge, "n long, bucket long, grams binary, counts binary, distinct long, total long, entries long, bits binary")
 
 
 def _place(grams: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
@@ -128,6 +129,21 @@ def _place(grams: np.ndarray, level: int, probe: int, size: np.ndarray | int) ->
     return ((mixed(grams + salt) >> np.uint64(32)) * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
+def _segment_bits(entries: int) -> int:
+    return max(64, entries * BITS_PER_ENTRY // 8 * 8)
+
+
+def _segment(grams: np.ndarray, top: np.ndarray) -> bytes:
+    """The filter bits of a range of n-grams, each entered at the levels below its ``top``."""
+    size = _segment_bits(int(top.sum()))
+    marked = np.zeros(size, dtype=bool)
+    for level in range(int(top.max(initial=0))):
+        grams, top = grams[top > level], top[top > level]
+        for probe in range(PROBES):
+            marked[_place(grams, level, probe, size)] = True
+    return np.packbits(marked, bitorder="little").tobytes()
+
+
 def _segments(n: int, grams: np.ndarray, buckets: int) -> np.ndarray:
     """The filter segment of each n-gram: first those of all words, then those of all bigrams."""
     return (grams >> np.uint64(65 - buckets.bit_length())).astype(np.int64) + (n - 1) * buckets
@@ -175,34 +191,15 @@ def filter_parts(counts: DataFrame, buckets: int) -> list[int]:
     return [*parts, 2 * buckets]
 
 
-def _segment_bits(entries: int) -> int:
-    return max(64, entries * BITS_PER_ENTRY // 8 * 8)
-
-
 def build_filter(counts: DataFrame, buckets: int, first: int, end: int) -> CountFilter:
-    """Enter the counted n-grams of segments ``first`` to ``end`` - 1; each range of hashes is a segment of its own."""
-
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                size = _segment_bits(batch["entries"][k].as_py())
-                marked = np.zeros(size, dtype=bool)
-                grams = np.frombuffer(batch["grams"][k].as_buffer(), np.uint64)
-                top = np.searchsorted(LEVELS, np.frombuffer(batch["counts"][k].as_buffer(), np.int64), side="right")
-                for level in range(int(top.max(initial=0))):
-                    grams, top = grams[top > level], top[top > level]
-                    for probe in range(PROBES):
-                        marked[_place(grams, level, probe, size)] = True
-                key = [batch[name].slice(k, 1) for name in ("n", "bucket")]
-                yield pa.RecordBatch.from_arrays([*key, _binary(np.packbits(marked, bitorder="little"))], names=["n", "bucket", "bits"])
-
+    """Join segments ``first`` to ``end`` - 1 of the filter, one for each range of hashes."""
     own = counts.where(((F.col("n") - 1) * buckets + F.col("bucket")).between(first, end - 1))
     entries = {(r.n - 1) * buckets + r.bucket: r.entries for r in own.select("n", "bucket", "entries").collect()}
     sizes = np.array([_segment_bits(entries.get(segment, 0)) for segment in range(first, end)])
     starts = np.cumsum(sizes) - sizes
     # About MAX_FILTER_BITS bits at most, whatever the corpus; they arrive a few segments at a time.
     bits = np.zeros(int(sizes.sum()) // 8, np.uint8)
-    for row in stored(own.mapInArrow(enter, "n long, bucket long, bits binary"), "filter-segments").toLocalIterator():
+    for row in own.select("n", "bucket", "bits").toLocalIterator():
         at = starts[(row.n - 1) * buckets + row.bucket - first] // 8
         bits[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return CountFilter(buckets, first, starts, sizes, bits)
@@ -319,7 +316,10 @@ def _score_pass(texts: DataFrame, words: DataFrame, model: CountFilter | None, s
                 own = [batch[c].slice(row, len(bounds) - 1) for c in names[:3]]
                 yield pa.RecordBatch.from_arrays([*own, *map(pa.array, (np.diff(bounds), known.astype(np.int64), logs, scores))], names=names)
 
-    return texts.mapInArrow(score, "doc_id long, version long, held_out boolean, n_tokens long, n_known long, logs double, score double")
+    schema = "doc_id long, version long, held_out boolean, n_tokens long, n_known long, logs double, score double"
+    sums = stored(texts.mapInArrow(score, schema), "score-sums")
+    shared.destroy()
+    return sums
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
