@@ -130,7 +130,7 @@ def repeat_occurrences(texts: DataFrame, window: int) -> DataFrame:
     Rows with the same ``repeat`` hold the same bytes.  A repeat that spans
     several anchors appears as several overlapping ones.
     """
-    runs = stored(scan_runs(texts, lambda part: anchored_runs(part.byte_values(), part.bounds, window, ANCHOR_BYTES)), "byte-runs")
+    runs = stored(scan_runs(texts, lambda part: (anchored_runs(part.byte_values(), part.bounds, window, ANCHOR_BYTES), {})), "byte-runs")
     runs = with_likely_repeated_anchor(runs)
     forms = runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "count")).alias("first"))
     forms = stored(forms, "byte-run-forms")

@@ -36,20 +36,20 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def scan_runs(texts: DataFrame, runs_of: Callable[[TextSlice], Runs]) -> DataFrame:
-    """The runs of every text, one row each."""
+def scan_runs(texts: DataFrame, runs_of: Callable[[TextSlice], tuple[Runs, dict[str, pa.Array]]], more: tuple[str, ...] = ()) -> DataFrame:
+    """The runs of every text, one row each, with ``more`` columns of longs that ``runs_of`` adds."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("digest", pa.int64())])
+        schema = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("digest", pa.int64()), *[(name, pa.int64()) for name in more]])
         for batch in batches:
             ids, versions = (batch[c].to_numpy(zero_copy_only=False) for c in KEY)
             for part in text_slices(batch["text"]):
-                runs = runs_of(part)
+                runs, added = runs_of(part)
                 row = runs.row + part.first_row
                 columns = [ids[row], versions[row], runs.start.astype(np.int32), runs.count.astype(np.int32), runs.anchor, runs.digest]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *[added[name] for name in more]], schema=schema)
 
-    return texts.select(*KEY, "text").mapInArrow(scan, RUN_SCHEMA)
+    return texts.select(*KEY, "text").mapInArrow(scan, ", ".join([RUN_SCHEMA, *[f"{name} long" for name in more]]))
 
 
 def with_repeated_anchor(runs: DataFrame) -> DataFrame:

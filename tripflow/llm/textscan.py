@@ -138,6 +138,7 @@ class Runs:
     count: np.ndarray
     anchor: np.ndarray
     digest: np.ndarray
+    place: np.ndarray  # of the anchor, within the slice
 
 
 def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Runs:
@@ -152,7 +153,7 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int
         raise ValueError(f"a text of {len(values)} parts is too long; the limit is {int(_POSITION)}")
     row, at = windows_in_rows(bounds, window)
     if not len(row):
-        return Runs(none, none, none, none, none)
+        return Runs(none, none, none, none, none, none)
     spans = SpanHashes(values)
     grams = spans.all_of(gram)
     position = np.arange(len(grams), dtype=np.uint64)
@@ -167,4 +168,5 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int
         count,
         grams[chosen[first]].view(np.int64),
         spans.of(begin, begin + count - 1 + window).view(np.int64),
+        chosen[first],
     )
