@@ -107,7 +107,8 @@ def _repeats_of_crowded(forms: DataFrame, window: int) -> DataFrame:
     Their groups are split until they are small, or until all forms of a group
     share a whole window, which then is a repeat as it stands.
     """
-    crowded, found = _with_core(forms, window), None
+    # Written first, as two Python steps in one task would need two workers for it.
+    crowded, found = stored(_with_core(forms, window), "forms-with-core"), None
     while True:
         crowded = stored(_narrowed(crowded, window), "narrowed-forms")
         sizes = stored(crowded.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "narrowed-groups")
