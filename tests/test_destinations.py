@@ -6,7 +6,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from tripflow.operators import ranking, reports, spatial
+from tripflow.operators import catalogue, ranking, reports, spatial
 from tripflow.plans import model_jobs, report_jobs
 from tripflow.plans.context import TripData
 
@@ -74,3 +74,11 @@ def test_grid_edges(spark):
     for lat, lon in (points[0], points[1], points[3], points[6]):
         assert sum(c.south <= lat < c.north and c.west <= lon < c.east for c in cells) == 1
     assert spatial.adaptive_grid(spark.createDataFrame([], "a double, b double"), "a", "b").count() == 0
+
+
+def test_network_changes_skip_a_missing_season(spark):
+    listed = [(2014, "1", "A"), (2014, "2", "B"), (2017, "1", "A"), (2017, "3", "C"), (2018, "3", "C")]
+    stations = spark.createDataFrame(listed, "season int, code string, name string")
+    trips = spark.createDataFrame([(2017, "C"), (2017, "A"), (2014, "A")], "season int, start_name string")
+    rows = catalogue.station_network_changes(stations, trips).orderBy("season").collect()
+    assert [tuple(r) for r in rows] == [(2014, 2, None, None, None), (2017, 2, 1, 1, 1), (2018, 1, 0, 1, 0)]

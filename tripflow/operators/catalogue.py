@@ -6,7 +6,7 @@ operators may shuffle freely; none of them touches trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import haversine_m
@@ -117,37 +117,39 @@ def station_network_changes(stations: DataFrame, located: DataFrame) -> DataFram
     """Per season: stations listed, added and removed since the previous season.
 
     A station is a name with a non-null code in the season's list (names
-    compare exactly).  ``added``/``removed`` compare with season - 1 and are
-    null for the first season present.  ``departures_from_added`` counts the
+    compare exactly).  ``added``/``removed`` compare with the season before it
+    that has a list, and are null for the first one.  ``departures_from_added`` counts the
     season's located trips that start at an added station.  All steps run on
     distinct (season, name) pairs except one aggregation of the trips.
     """
     listed = stations.where(F.col("code").isNotNull() & F.col("name").isNotNull()).select(
         "season", "name"
     ).distinct()
-    nxt = listed.select((F.col("season") + 1).alias("season"), "name", F.lit(True).alias("before"))
-    prev = listed.select((F.col("season") - 1).alias("season"), "name", F.lit(True).alias("after"))
-    first = listed.agg(F.min("season")).first()[0]
-    marked = listed.join(nxt, ["season", "name"], "left")
+    # One row per season.
+    seasons = listed.select("season").distinct().withColumn("place", F.row_number().over(Window.orderBy("season")))
+    listed = listed.join(F.broadcast(seasons), "season")
+    nxt = listed.select((F.col("place") + 1).alias("place"), "name", F.lit(True).alias("before"))
+    prev = listed.select((F.col("place") - 1).alias("place"), "name", F.lit(True).alias("after"))
+    marked = listed.join(nxt, ["place", "name"], "left")
     new = marked.where(F.col("before").isNull()).select("season", "name")
-    per_season = marked.groupBy("season").agg(
+    per_season = marked.groupBy("season", "place").agg(
         F.count("*").alias("stations_listed"),
         F.count_if(F.col("before").isNull()).alias("added"),
     )
     gone = (
-        listed.join(prev, ["season", "name"], "left")
+        listed.join(prev, ["place", "name"], "left")
         .where(F.col("after").isNull())
-        .select((F.col("season") + 1).alias("season"))
-        .groupBy("season").agg(F.count("*").alias("removed"))
+        .select((F.col("place") + 1).alias("place"))
+        .groupBy("place").agg(F.count("*").alias("removed"))
     )
     departures = (
         located.select("season", F.col("start_name").alias("name"))
         .join(bounded_broadcast(new), ["season", "name"])
         .groupBy("season").agg(F.count("*").alias("departures_from_added"))
     )
-    is_first = F.col("season") == F.lit(first)
+    is_first = F.col("place") == 1
     return (
-        per_season.join(gone, "season", "left")
+        per_season.join(gone, "place", "left")
         .join(departures, "season", "left")
         .select(
             "season",

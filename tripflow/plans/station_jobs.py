@@ -170,11 +170,12 @@ def station_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATION_NETWORK_CHANGES_SQL = "WITH " + LOCATED_SQL + """,
 l AS (SELECT DISTINCT season, name FROM typed_stations WHERE code IS NOT NULL AND name IS NOT NULL),
+o AS (SELECT season, lag(season) OVER (ORDER BY season) AS earlier FROM (SELECT DISTINCT season FROM l)),
 f AS (SELECT min(season) AS first FROM l),
-a AS (SELECT c.season, c.name FROM l c
-      WHERE NOT EXISTS (SELECT 1 FROM l p WHERE p.season = c.season - 1 AND p.name = c.name)),
-r AS (SELECT p.season + 1 AS season, count(*) AS removed FROM l p
-      WHERE NOT EXISTS (SELECT 1 FROM l c WHERE c.season = p.season + 1 AND c.name = p.name) GROUP BY 1),
+a AS (SELECT c.season, c.name FROM l c JOIN o USING (season)
+      WHERE NOT EXISTS (SELECT 1 FROM l p WHERE p.season = o.earlier AND p.name = c.name)),
+r AS (SELECT o.season, count(*) AS removed FROM l p JOIN o ON o.earlier = p.season
+      WHERE NOT EXISTS (SELECT 1 FROM l c WHERE c.season = o.season AND c.name = p.name) GROUP BY 1),
 s AS (SELECT season, count(*) AS stations_listed FROM l GROUP BY 1),
 ad AS (SELECT season, count(*) AS added FROM a GROUP BY 1),
 d AS (SELECT t.season, count(*) AS departures_from_added FROM located t
