@@ -219,3 +219,14 @@ def test_zone_join_by_name_multiplies_and_by_position_does_not(spark):
     exact = joins.join_trip_zones(trips, zones, by_position=True).collect()
     assert [(r.start_zone, r.end_zone) for r in exact] == [(0, 2)]
 
+
+
+def test_line_numbers_of_any_size_get_distinct_ids(raw, spark):
+    far = raw.trip_records.withColumn("line_no", F.col("line_no") + (1 << 40))
+    both = RawTables(raw.trip_records.unionByName(far), raw.station_listings, raw.weather_hourly, raw.source_files)
+    known = {r.trip_id for r in enrich.ingest_enriched_trips(raw).trips.collect()}
+    trips = [r.trip_id for r in enrich.ingest_enriched_trips(both).trips.collect()]
+    assert len(set(trips)) == len(trips) == 2 * len(known)
+    assert known < set(trips)  # the near lines keep their ids
+    assigned = ids.assign_trip_id(ingest.typed_trips(both.trip_records))
+    assert assigned.select("trip_id").distinct().count() == assigned.count() == both.trip_records.where("n_fields = 6").count()

@@ -6,7 +6,7 @@ log (one row per file and load) says which version of each file is current:
 
     <table>/data/version=<id>/part-*.parquet
     <table>/commits/commit=<time>/part-*.parquet   (source_file, version)
-    <table>/files/part-*.parquet                   (source_file, file_no)
+    <table>/files/part-*.parquet                   (source_file, section, file_no)
 
 Versions belong to file paths, and file numbers come from the table's own
 registry, so a late file never takes the place of another one.
@@ -28,7 +28,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.ids import register_files
+from tripflow.operators.ids import SECTION_KEYS, file_sections, register_files
 from tripflow.plans import enrich
 from tripflow.session import small_table
 from tripflow.sources.tables import RawTables
@@ -45,14 +45,14 @@ def _enriched_rows(trip_lines: DataFrame, dims: enrich.Dimensions) -> DataFrame:
 
 def _commit(spark: SparkSession, table_dir: str, version: str, files: DataFrame) -> None:
     stamp = f"{time.time_ns():020d}"
-    entries = files.select("source_file", F.lit(version).alias("version"), F.lit(stamp).alias("stamp"))
+    entries = files.select("source_file").distinct().select("source_file", F.lit(version).alias("version"), F.lit(stamp).alias("stamp"))
     entries.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/commits/commit={stamp}")
 
 
-def _with_registry(dims: enrich.Dimensions, table_dir: str) -> enrich.Dimensions:
-    """The same dimensions with the file numbers that this table keeps."""
-    listed = dims.trip_files.df.select("source_file")
-    numbered = register_files(listed, f"{table_dir}/files").join(listed, "source_file", "left_semi")
+def _with_registry(dims: enrich.Dimensions, table_dir: str, lines: DataFrame) -> enrich.Dimensions:
+    """The same dimensions with the file numbers that this table keeps, for these trip lines."""
+    listed = file_sections(dims.trip_files.df.select("source_file").distinct(), lines)
+    numbered = register_files(listed, f"{table_dir}/files").join(listed, SECTION_KEYS, "left_semi")
     return replace(dims, trip_files=small_table(numbered))
 
 
@@ -60,7 +60,7 @@ def load_all_files(raw: RawTables, table_dir: str) -> None:
     """First load: enrich every trip file in one job and commit them all."""
     spark = raw.trip_records.sparkSession
     enrich.require_valid_headers(raw.source_files)
-    dims = _with_registry(enrich.prepare_dimensions(raw), table_dir)
+    dims = _with_registry(enrich.prepare_dimensions(raw), table_dir, raw.trip_records)
     version = uuid.uuid4().hex
     _enriched_rows(raw.trip_records, dims).write.parquet(f"{table_dir}/data/version={version}")
     _commit(spark, table_dir, version, dims.trip_files.df)
@@ -77,12 +77,12 @@ def refresh_file(raw: RawTables, table_dir: str, source_file: str,
     if dims is None:
         enrich.require_valid_headers(raw.source_files)
         dims = enrich.prepare_dimensions(raw)
-    dims = _with_registry(dims, table_dir)
+    lines = raw.trip_records.where(F.col("source_file") == source_file)
+    dims = _with_registry(dims, table_dir, lines)
     files = dims.trip_files.df.where(F.col("source_file") == source_file)
     if files.isEmpty():
         raise ValueError(f"not a trip file of a season folder: {source_file}")
     version = uuid.uuid4().hex
-    lines = raw.trip_records.where(F.col("source_file") == source_file)
     _enriched_rows(lines, dims).write.parquet(f"{table_dir}/data/version={version}")
     _commit(spark, table_dir, version, files)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.operators.ids import count_copies, register_files
+from tripflow.operators.ids import SECTION_KEYS, count_copies, file_sections, line_section, register_files
 from tripflow.operators.ingest import parse_trip_times, scan_trips
 from tripflow.plans import enrich
 from tripflow.session import cut_lineage, small_table
@@ -56,14 +56,14 @@ class StreamEnricher:
             F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
         )
         trips = scan_seasons(entries).where(F.col("kind") == KIND_TRIPS).select(F.col("file_path").alias("source_file"))
-        listed = self.dims.trip_files.df.select("source_file")
-        numbered = register_files(listed.unionByName(trips), self.files)
+        listed = self.dims.trip_files.df.select("source_file").distinct().unionByName(trips)
+        numbered = register_files(file_sections(listed, lines), self.files)
         return replace(self.dims, trip_files=small_table(numbered))
 
     def enrich_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         lines = parse_trip_times(count_copies(scan_trips(batch)))
         dims = self._register(lines)
-        lines = lines.join(dims.trip_files.side(), "source_file")
+        lines = lines.withColumn("section", line_section()).join(dims.trip_files.side(), SECTION_KEYS)
         prior = self._prior_copies(lines, batch_id)
         if prior is not None:
             lines = lines.join(prior, ["source_file", "line_no"], "left").withColumn(
@@ -73,7 +73,7 @@ class StreamEnricher:
         lines.select("file_no", "source_file", "line_no", "copies").write.mode("overwrite").partitionBy(
             "file_no"
         ).parquet(f"{self.ledger}/batch_id={batch_id}")
-        return enrich.enrich_counted_lines(lines.drop("file_no"), dims)
+        return enrich.enrich_counted_lines(lines.drop("file_no", "section"), dims)
 
 
 def start_ingest_stream(raw: RawTables, trip_lines: DataFrame, output_dir: str,
