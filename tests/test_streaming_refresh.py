@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.plans import enrich, refresh
 from tripflow.plans.context import TripData
-from tripflow.streaming import ingest, monitoring
-from tripflow.streaming.sources import trip_line_stream
+from tripflow.streaming import ingest, jobs, monitoring
+from tripflow.streaming.sources import TRIP_LINE_SCHEMA, read_batches, trip_line_stream
 from tripflow.testing import rows_of
 
 
@@ -121,3 +122,18 @@ def test_refresh_in_any_order_equals_batch(spark, small_dir):
     got = refresh.current_table(spark, table)
     want = data.enriched.trips.select(*refresh.REFRESH_COLUMNS)
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("job", ["stream_station_departures_hourly", "stream_station_net_flow_daily", "stream_station_busy_spells"])
+def test_many_small_files_make_one_batch(spark, job):
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    trip = ("2018/OD_2018-06.csv", "2018-06-03 08:00", "6001", "2018-06-03 08:20", "6002", 1200, 1, 6)
+    lines = spark.createDataFrame([(trip[0], k, *trip[1:4], trip[4], k, *trip[6:]) for k in range(2, 10)], TRIP_LINE_SCHEMA)
+    lines.repartition(4).write.parquet(f"{folder}/trip_records.parquet")
+    stations = [("2018/Stations_2018.csv", c, f"Dock {c}", "45.5", "-73.5") for c in ("6001", "6002")]
+    spark.createDataFrame(stations, "source_file string, code string, name string, latitude string, longitude string").write.parquet(f"{folder}/station_listings.parquet")
+    for unused in ("weather_hourly", "source_files"):
+        spark.range(1).write.parquet(f"{folder}/{unused}.parquet")
+    rows = getattr(jobs, job)(spark, folder, f"{folder}/out").collect()
+    assert max(r["trips" if "hourly" in job else "departures"] for r in rows) == 8
+    assert [r.batch_id for r in read_batches(spark, f"{folder}/out/updates").select("batch_id").distinct().collect()] == [0]

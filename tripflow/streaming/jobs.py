@@ -21,7 +21,7 @@ from tripflow.streaming.sources import table_glob, trip_line_stream
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_line_stream(spark, table_glob(data_dir, TRIP_RECORDS), max_files_per_trigger=1)
+    return trip_line_stream(spark, table_glob(data_dir, TRIP_RECORDS), max_bytes_per_trigger=1 << 30)
 
 
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.time import hour_start
 from tripflow.operators.ingest import typed_trips
 from tripflow.operators.joins import join_trip_endpoints
-from tripflow.streaming.sources import compact, current_values, write_batch
+from tripflow.streaming.sources import compact, current_values, start_with_disk_state, write_batch
 
 DEPARTURE_KEYS = ["season", "start_name", "window_start"]
 NET_FLOW_KEYS = ["season", "name", "day"]
@@ -34,7 +34,7 @@ def _start_update_stream(counts: DataFrame, output_dir: str, available_now: bool
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_disk_state(writer, counts.sparkSession)
 
 
 def station_departures_hourly(trip_lines: DataFrame, stations: DataFrame) -> DataFrame:
