@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.operators.ingest import parse_trip_times, scan_trips
 from tripflow.operators.quality import COPY_KEY
 from tripflow.session import cut_lineage, small_table
-from tripflow.streaming.sources import compact, current_values, read_batches, write_batch
+from tripflow.streaming.sources import compact, current_values, read_batches, start_with_disk_state, write_batch
 
 GAP = dt.timedelta(minutes=15)
 BUSY_DEPARTURES = 3
@@ -116,7 +116,8 @@ def start_busy_spells_stream(trip_lines: DataFrame, stations: DataFrame, output_
     writer = scan_trips(trip_lines).dropDuplicates(COPY_KEY).writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(batch, batch_id, listed, output_dir)
     ).option("checkpointLocation", f"{output_dir}/_checkpoint")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return start_with_disk_state(writer, trip_lines.sparkSession)
 
 
 def busy_spells_table(spark: SparkSession, output_dir: str) -> DataFrame:
