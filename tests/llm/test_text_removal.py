@@ -67,6 +67,20 @@ def test_all_repeated_bytes_go(documents, monkeypatch, forms_per_anchor):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_texts_that_share_less_than_a_window_stay_whole(spark, monkeypatch):
+    """The first of each three made-up texts shares one end of a string with the second, the other with the third."""
+    monkeypatch.setattr(repeat_removal, "FORMS_PER_ANCHOR", 2)
+    pick = random.Random(5)
+    letters = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    texts = []
+    for _ in range(60):
+        left, core, right = letters(12), letters(34), letters(12)
+        for before, after in ((left, right), (left, letters(12)), (letters(12), right)):
+            texts.append(letters(60) + before + core + after + letters(60))
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50)
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_repeats_list_all_occurrences():
     found = maximal_repeats([b"xxabcdefgh--", b"yyabcdefgh", b"zabcdefghi", b"other text"], 5)
     occurrences = {(r, o, n) for r, o, n in zip(found.row.tolist(), found.offset.tolist(), found.length.tolist())}

@@ -65,7 +65,8 @@ def _narrowed(forms: DataFrame, window: int) -> DataFrame:
 
     All windows of a group hold its ``core``.  A longer one has at least half of
     the other bytes before the core or at least half after it, so two equal
-    windows meet again under one of two longer cores.
+    windows meet again under one of two longer cores.  A form keeps just the
+    windows that hold the longer core, so each of its windows is in one group.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +76,10 @@ def _narrowed(forms: DataFrame, window: int) -> DataFrame:
                 begin, end, size = row["core_at"], row["core_at"] + len(row["core"]), len(row["piece"])
                 half = (window - len(row["core"]) + 1) // 2
                 for first, last in ((begin - half, end), (begin, end + window - len(row["core"]) - half + 1)):
-                    last = min(last, first + window)
                     if first >= 0 and last <= size:
-                        rows.append(row | {"core_at": first, "core": row["piece"][first:last]})
+                        cut = max(0, last - window)
+                        piece = row["piece"][cut : first + window]
+                        rows.append(row | {"start": row["start"] + cut, "piece": piece, "core_at": first - cut, "core": row["piece"][first:last]})
             yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 
     return forms.mapInArrow(split, forms.schema)
@@ -104,23 +106,28 @@ def _with_core(forms: DataFrame, window: int) -> DataFrame:
 def _repeats_of_crowded(forms: DataFrame, window: int) -> DataFrame:
     """Repeats among forms whose anchor has too many of them for one suffix array.
 
-    Their groups are split until they are small, or until all forms of a group
-    share a whole window, which then is a repeat as it stands.
+    Their groups are split until they are small.  Forms get shorter on the way,
+    and those that have become equal are repeats as they stand: one of them goes
+    on for all.  So near copies of a text soon leave few forms, and at the latest
+    one for each core when that is a whole window.
     """
     # Written first, as two Python steps in one task would need two workers for it.
     crowded, found = stored(_with_core(forms, window), "forms-with-core"), None
+    form = ["core", "core_at", "piece"]
     while True:
         crowded = stored(_narrowed(crowded, window), "narrowed-forms")
-        sizes = stored(crowded.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "narrowed-groups")
+        distinct = crowded.groupBy(*form).agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start")).alias("first"))
+        distinct = stored(distinct, "distinct-forms")
+        copied = distinct.where("copies > 1").select(*form)
+        repeats = crowded.join(copied, form, "left_semi").select(*KEY, "start", F.xxhash64("piece").alias("repeat"), F.length("piece").alias("length"))
+        sizes = stored(distinct.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "narrowed-groups")
         few, many = sizes.where(F.col("forms") <= FORMS_PER_ANCHOR).select("core"), sizes.where(F.col("forms") > FORMS_PER_ANCHOR).select("core")
-        pieces = crowded.join(join_side(few, F.lit(8)), "core").select(*KEY, "start", F.xxhash64("core").alias("anchor"), "piece")
+        pieces = distinct.join(join_side(few, F.lit(8)), "core", "left_semi").select("first.*", F.xxhash64("core").alias("anchor"), "piece")
         pieces = stored(pieces, "narrowed-pieces")
-        repeats = _repeats_by_suffix_array(pieces, max(1, pieces.count() // FORMS_PER_ARRAY), window)
-        crowded = stored(crowded.join(join_side(many, F.lit(8)), "core").select(*crowded.columns), "crowded-forms")
-        whole = crowded.where(F.length("core") == window)
-        repeats = repeats.unionByName(whole.select(*KEY, (F.col("start") + F.col("core_at")).alias("start"), F.xxhash64("core").alias("repeat"), F.lit(window).alias("length")))
+        repeats = repeats.unionByName(_repeats_by_suffix_array(pieces, max(1, pieces.count() // FORMS_PER_ARRAY), window))
         found = repeats if found is None else found.unionByName(repeats)
-        crowded = crowded.where(F.length("core") < window)
+        left = distinct.join(join_side(many, F.lit(8)), "core", "left_semi").select("first.*", "piece", "core_at", "core")
+        crowded = stored(left, "crowded-forms")
         if crowded.isEmpty():
             return found
 
