@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +186,18 @@ def test_shards_order_text_by_whole_values(spark):
     ends = [[r.source or "" for r in shard_rows(rows, ["source"], shards=6).where(F.col("shard") == k).collect()] for k in range(6)]
     assert [len(e) for e in ends] == [50] * 6
     assert set(ends[0]) == {""} and all(set(e) == {"a"} for e in ends[1:5]) and "a" not in ends[5]
+
+
+def test_tokens_are_the_same_however_texts_are_sliced(monkeypatch):
+    """Made-up texts, hashed a few bytes at a time and gathered into larger groups."""
+    texts = ["a b a", "", None, "one Two three", "b", " ", "x" * 50, "two one"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    [(_, whole, bounds)] = language_model._tokens(batch)
+    monkeypatch.setattr(language_model, "_HASHED_BYTES", 8)
+    monkeypatch.setattr(language_model, "_SCORING_BYTES", 24)
+    groups = list(language_model._tokens(batch))
+    assert 1 < len(groups) < len(texts)
+    assert [t for _, tokens, _ in groups for t in tokens.tolist()] == whole.tolist()
+    assert [n for *_, own in groups for n in (own[1:] - own[:-1]).tolist()] == (bounds[1:] - bounds[:-1]).tolist()
+    rows = [row for row, *_ in groups]
+    assert rows == [sum(len(own) - 1 for *_, own in groups[:k]) for k in range(len(groups))]

@@ -33,8 +33,11 @@ BYTES_PER_BUCKET = 16 << 20
 #: Ranges that such a merged one is cut into: rows of many megabytes would bloat the executors' heaps.
 PIECES = 16
 #: Tokens that a task counts at once before it passes their sums on.
-TOKENS_PER_COUNT = 2_000_000
+TOKENS_PER_COUNT = 1_000_000
+#: Text whose tokens are looked up at once: common ones are looked up once in it.
 _SCORING_BYTES = 1 << 20
+#: Text that is hashed at once; the arrays for it take some fifty times as much.
+_HASHED_BYTES = 1 << 18
 _END = np.uint64(0x9D39247E33776D41)  # the hash that stands for the end of a text
 #: Counts that levels stand for: exact up to 5, then in steps of a quarter.
 LEVELS = np.array([1, 2, 3, 4, 5, *np.unique(np.round(5 * 1.25 ** np.arange(1, 130)))])
@@ -45,11 +48,18 @@ _READ_AS = np.concatenate(([0.0], _MIDDLES))
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, token hashes and token bounds of each slice; every text ends with an end token."""
-    for part in text_slices(batch["text"], lower=True, most=_SCORING_BYTES):
+    """First row, token hashes and token bounds of several slices at a time; every text ends with an end token."""
+    row, size, tokens, bounds = 0, 0, [], [0]
+    for part in text_slices(batch["text"], lower=True, most=_HASHED_BYTES):
+        if size and size + len(part.data) > _SCORING_BYTES:
+            yield row, np.concatenate(tokens), np.array(bounds)
+            row, size, tokens, bounds = part.first_row, 0, [], [0]
         words = words_of(part)
-        tokens = np.insert(words.hashes(part), words.bounds[1:], _END)
-        yield part.first_row, tokens, words.bounds + np.arange(len(words.bounds))
+        tokens.append(np.insert(words.hashes(part), words.bounds[1:], _END))
+        bounds += (words.bounds[1:] + np.arange(1, len(words.bounds)) + bounds[-1]).tolist()
+        size += len(part.data)
+    if tokens:
+        yield row, np.concatenate(tokens), np.array(bounds)
 
 
 def _token_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -244,6 +254,7 @@ def _found_levels(texts: DataFrame, model: CountFilter, parts: list[int], k: int
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         model = shared.value
         for batch in batches:
             for row, tokens, bounds in _tokens(batch):
@@ -305,6 +316,8 @@ def _score_pass(texts: DataFrame, words: DataFrame, model: CountFilter | None, s
     shared = texts.sparkSession.sparkContext.broadcast((hashes, counts, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are used again: what counting has left would come on top of the filter.
+        pa.default_memory_pool().release_unused()
         hashes, counts, model = shared.value
         names = ["doc_id", "version", "held_out", "n_tokens", "n_known", "logs", "score"]
         for batch in batches:
