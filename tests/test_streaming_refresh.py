@@ -53,6 +53,19 @@ def test_copies_in_later_batches_get_new_ids(spark, small_dir):
     assert streamed.select("trip_id").distinct().count() == streamed.count()
 
 
+def test_a_batch_keeps_few_ledger_files(spark, small_dir):
+    raw = TripData(spark, small_dir).raw
+    state = tempfile.mkdtemp(prefix="ledger-")
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")  # as with batches too large to be merged into one task
+    try:
+        enriched = ingest.StreamEnricher(raw, state).enrich_batch(raw.trip_records, 0).count()
+    finally:
+        spark.conf.unset(coalescing)
+    ledger = spark.read.parquet(f"{state}/copy_ledger")
+    assert enriched > 0 and len(ledger.inputFiles()) == ledger.select("file_no").distinct().count() > 1
+
+
 def test_departure_stream_equals_batch_grouping(spark, small_dir):
     data = TripData(spark, small_dir)
     landing = tempfile.mkdtemp(prefix="landing-")

@@ -61,18 +61,18 @@ class StreamEnricher:
         return replace(self.dims, trip_files=small_table(numbered))
 
     def enrich_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = parse_trip_times(count_copies(scan_trips(batch)))
+        # Stored once: numbering the files, the ledger and the enrichment all read these lines.
+        lines = cut_lineage(parse_trip_times(count_copies(scan_trips(batch))))
         dims = self._register(lines)
         lines = lines.withColumn("section", line_section()).join(dims.trip_files.side(), SECTION_KEYS)
         prior = self._prior_copies(lines, batch_id)
+        # Rebalanced, so that a trip file's lines don't end up in one small file per task.
+        seen = lines.select("file_no", "source_file", "line_no", "copies").hint("rebalance", F.col("file_no"))
+        seen.write.mode("overwrite").partitionBy("file_no").parquet(f"{self.ledger}/batch_id={batch_id}")
         if prior is not None:
             lines = lines.join(prior, ["source_file", "line_no"], "left").withColumn(
                 "copy_base", F.coalesce(F.col("copy_base"), F.lit(0)).cast("bigint")
             )
-        lines = cut_lineage(lines)
-        lines.select("file_no", "source_file", "line_no", "copies").write.mode("overwrite").partitionBy(
-            "file_no"
-        ).parquet(f"{self.ledger}/batch_id={batch_id}")
         return enrich.enrich_counted_lines(lines.drop("file_no", "section"), dims)
 
 
